@@ -1,0 +1,28 @@
+"""Core build against its reference SQL on the sample tables, including the odd copy."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyfx.plans import batch
+from tallyfx.plans import reference_sql as ref
+
+from conftest import assert_matches_sql
+
+CASES = [
+    (batch.stage_trades, ref.STAGE_TRADES_SQL),
+    (batch.stage_snapshots, ref.STAGE_SNAPSHOTS_SQL),
+    (batch.latest_trade_versions, ref.LATEST_TRADE_VERSIONS_SQL),
+    (batch.confirmed_trades, ref.CONFIRMED_TRADES_SQL),
+    (batch.daily_trade_flows, ref.DAILY_TRADE_FLOWS_SQL),
+    (batch.computed_positions, ref.COMPUTED_POSITIONS_SQL),
+    (batch.computed_positions_ignore, ref.COMPUTED_POSITIONS_IGNORE_SQL),
+    (batch.lost_trade_flows, ref.LOST_TRADE_FLOWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_reference(spark, request, which, job, sql):
+    source_dir = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, source_dir), source_dir, sql)
