@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfx.operators import alerts as al
 from tallyfx.operators import positions as pos
+from tallyfx.operators import reconcile as rc
+from tallyfx.operators import reports as rp
+from tallyfx.operators import trades as tr
 from tallyfx.plans.build import BatchBuild
 from tallyfx.sources.store import TableStore
+from tallyfx.sources.tables import read_source
 
 
 def stage_trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,3 +62,218 @@ def lost_trade_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed flows whose date and currency are not on the snapshot calendar."""
     build = BatchBuild(spark, source_dir)
     return pos.lost_trade_flows(build.flows, build.staged_snapshots)
+
+
+# -- reconciliation ------------------------------------------------------------
+def snapshot_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose computed and official closings differ, classified."""
+    build = BatchBuild(spark, source_dir)
+    return rc.snapshot_breaks(build.positions, build.staged_snapshots, rc.CLOSING)
+
+
+def snapshot_breaks_any(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days where any of the four measures differs from the snapshot, NULL-safely."""
+    build = BatchBuild(spark, source_dir)
+    return rc.snapshot_breaks(build.positions, build.staged_snapshots, rc.ANY)
+
+
+def chain_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Openings that differ from the previous calendar row's closing."""
+    return rc.chain_break_report(rc.chain_breaks(BatchBuild(spark, source_dir).positions))
+
+
+def carry_forward_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Openings that differ from the closing of exactly the previous day."""
+    return rc.carry_forward_breaks(BatchBuild(spark, source_dir).positions)
+
+
+def _reconciliation(build: BatchBuild) -> DataFrame:
+    return rc.reconciliation(build.positions, build.staged_snapshots)
+
+
+def reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All breaks in one table, published as a fully replaced table."""
+    breaks = _reconciliation(BatchBuild(spark, source_dir))
+    return TableStore.for_session(spark).replace(breaks, "reconciliation")
+
+
+def reconciliation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each break against the official position, with the break rows that follow it."""
+    summary = rc.reconciliation_summary(_reconciliation(BatchBuild(spark, source_dir)))
+    return TableStore.for_session(spark).replace(summary, "reconciliation_summary", cluster_by=["currency", "break_date"])
+
+
+def reconciliation_summary_contiguous(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Break summary counting only the rest of each unbroken run of break dates."""
+    return rc.reconciliation_summary_contiguous(_reconciliation(BatchBuild(spark, source_dir)))
+
+
+def root_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each currency's first break."""
+    return rc.root_breaks(_reconciliation(BatchBuild(spark, source_dir)))
+
+
+# -- late trades ---------------------------------------------------------------
+def late_trade_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed trades that arrived more than three days late, with the flows they hid."""
+    return BatchBuild(spark, source_dir).late
+
+
+def late_impact_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-trade impact per currency."""
+    return tr.late_impact_by_currency(BatchBuild(spark, source_dir).late)
+
+
+def late_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's closing as known that day, before its late trades arrived."""
+    build = BatchBuild(spark, source_dir)
+    return rp.late_restatement(build.positions, build.late)
+
+
+def rounding_noise_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored USD amounts against amount / rate, per currency."""
+    return tr.rounding_noise_by_currency(BatchBuild(spark, source_dir).raw_blotter)
+
+
+# -- reports -------------------------------------------------------------------
+def exposure_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days above and below the position limits per currency, with extreme closings."""
+    return rp.exposure_days(BatchBuild(spark, source_dir).positions)
+
+
+def stale_day_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zero-trade days and the longest run of them, per currency."""
+    return rp.stale_day_stats(BatchBuild(spark, source_dir).positions)
+
+
+def limit_breach_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day on which a closing broke a position limit."""
+    return al.limit_breach_history(BatchBuild(spark, source_dir).positions)
+
+
+def stale_streak_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every run of five or more zero-trade calendar rows."""
+    return al.stale_streak_history(BatchBuild(spark, source_dir).positions)
+
+
+def percentile_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 5th and 95th percentiles of each currency's daily closing."""
+    return rp.percentile_limits(BatchBuild(spark, source_dir).positions)
+
+
+def volatility_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolling 20-row deviation of daily position change and a three-deviation limit."""
+    return rp.volatility_limits(BatchBuild(spark, source_dir).positions)
+
+
+# -- alerts --------------------------------------------------------------------
+AS_OF = "2024-12-31"
+RUN_CLOCK = "2024-12-31 18:00:00"
+
+
+def position_limit_breaches(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Closings outside the position limits on the as-of date."""
+    return al.position_limit_breaches(BatchBuild(spark, source_dir).positions, as_of)
+
+
+def last_trades_per_breach(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The three most recent confirmed trades of each breaching currency."""
+    build = BatchBuild(spark, source_dir)
+    return al.last_trades_per_breach(al.position_limit_breaches(build.positions, as_of), build.confirmed)
+
+
+def _limit_alerts(build: BatchBuild, as_of: str) -> DataFrame:
+    breaches = al.position_limit_breaches(build.positions, as_of)
+    return al.position_limit_alerts(breaches, al.last_trades_per_breach(breaches, build.confirmed))
+
+
+def position_limit_alerts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Position-limit alerts with payload and message."""
+    return _limit_alerts(BatchBuild(spark, source_dir), as_of)
+
+
+def carry_forward_alerts(spark: SparkSession, source_dir: str, since: str | None = None) -> DataFrame:
+    """Carry-forward alerts over all history (or from ``since``)."""
+    return al.carry_forward_alerts(rc.carry_forward_breaks(BatchBuild(spark, source_dir).positions), since)
+
+
+def stale_position_streaks(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Zero-trade runs of five or more calendar rows in the sixteen days to the as-of date."""
+    return al.stale_position_streaks(BatchBuild(spark, source_dir).positions, as_of)
+
+
+def stale_position_streaks_business_days(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Zero-trade runs counted over trading days only."""
+    return al.stale_position_streaks(BatchBuild(spark, source_dir).positions, as_of, business_days=True)
+
+
+def stale_position_alerts(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Stale-position alerts with payload and message."""
+    return al.stale_position_alerts(al.stale_position_streaks(BatchBuild(spark, source_dir).positions, as_of))
+
+
+def alert_messages(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every alert of the three rules as readable text for the delivery channel."""
+    build = BatchBuild(spark, source_dir)
+    candidates = _all_candidates(build, as_of)
+    return candidates.select("alert_type", "currency", "event_date", "message")
+
+
+def _all_candidates(build: BatchBuild, as_of: str) -> DataFrame:
+    positions = build.positions
+    limit = _limit_alerts(build, as_of)
+    carry = al.carry_forward_alerts(rc.carry_forward_breaks(positions))
+    stale = al.stale_position_alerts(al.stale_position_streaks(positions, as_of))
+    return al.alert_candidates(limit, carry, stale)
+
+
+def alert_run(spark: SparkSession, source_dir: str, store: TableStore, now: str = RUN_CLOCK) -> DataFrame:
+    """One alerting run on clock ``now`` against the cooldown state and log kept in ``store``.
+
+    Steps, each safe to retry on the same clock: compute the fired alerts and
+    publish them as the delivery outbox; append to the alert log the fired
+    alerts whose key is not logged yet; publish the new cooldown state.
+    Recording never waits on delivery.  A rerun on the same clock finds every
+    fired key in cooldown and fires nothing.
+    """
+    _seed_alert_tables(spark, source_dir, store)
+    build = BatchBuild(spark, source_dir)
+    state = store.read("alert_state")
+    fired = al.fire(_all_candidates(build, al.as_of_date(now)), state, now)
+    outbox = store.replace(fired, "alert_outbox")
+    new_rows = store.replace(al.append_alert_events(store.read_log("alert_events"), outbox), "alert_log_pending")
+    store.append(new_rows, "alert_events")
+    store.replace(al.update_cooldown_state(state, outbox, now), "alert_state")
+    return outbox
+
+
+def _seed_alert_tables(spark: SparkSession, source_dir: str, store: TableStore) -> None:
+    """Start a store's alert state and log from the source tables when it has none."""
+    if not store.exists("alert_state"):
+        store.replace(read_source(spark, source_dir, "alert_state"), "alert_state")
+    if store.read_log("alert_events") is None:
+        store.append(read_source(spark, source_dir, "alert_events"), "alert_events")
+
+
+def run_alerts(spark: SparkSession, source_dir: str, now: str = RUN_CLOCK) -> DataFrame:
+    """The alerts fired by one run on ``now``: the delivery outbox."""
+    return alert_run(spark, source_dir, TableStore.fresh(spark, "alerts"), now)
+
+
+def append_alert_events(spark: SparkSession, source_dir: str, now: str = RUN_CLOCK) -> DataFrame:
+    """The alert log after one run's fired alerts were appended."""
+    store = TableStore.fresh(spark, "alerts")
+    alert_run(spark, source_dir, store, now)
+    return store.read_log("alert_events")
+
+
+def update_cooldown_state(spark: SparkSession, source_dir: str, now: str = RUN_CLOCK) -> DataFrame:
+    """The cooldown state after one run."""
+    store = TableStore.fresh(spark, "alerts")
+    alert_run(spark, source_dir, store, now)
+    return store.read("alert_state")
+
+
+def cooldown_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alerts a 30-minute cooldown would have let through over all detections."""
+    return al.cooldown_replay(read_source(spark, source_dir, "alert_candidates"))

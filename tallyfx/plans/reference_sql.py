@@ -110,3 +110,220 @@ LOST_TRADE_FLOWS_SQL = _with(STAGED, NEWEST, LATEST, CONFIRMED, FLOWS, SNAP) + "
 SELECT f.* FROM flows f
 WHERE f.trade_date IS NULL OR NOT EXISTS (
   SELECT 1 FROM snap s WHERE s.snapshot_date = f.trade_date AND s.currency = f.currency)"""
+
+# -- reconciliation ------------------------------------------------------------
+PAIRS = """pairs AS (
+  SELECT p.snapshot_date, p.currency,
+         p.opening_position_usd AS computed_opening, s.opening_position_usd AS snapshot_opening,
+         p.net_buys_usd AS computed_net_buys, s.net_buys_usd AS snapshot_net_buys,
+         p.net_sells_usd AS computed_net_sells, s.net_sells_usd AS snapshot_net_sells,
+         p.closing_position_usd AS computed_closing, s.closing_position_usd AS snapshot_closing
+  FROM positions p JOIN snap s ON s.snapshot_date = p.snapshot_date AND s.currency = p.currency)"""
+
+
+def _labelled(name: str, differ: str, keep: str) -> str:
+    def d(m: str) -> str:
+        return differ.format(a=f"computed_{m}", b=f"snapshot_{m}")
+
+    flows = f"({d('net_buys')} OR {d('net_sells')})"
+    return f"""{name} AS (
+  SELECT snapshot_date, currency, computed_opening, snapshot_opening, computed_net_buys, snapshot_net_buys,
+         computed_net_sells, snapshot_net_sells, computed_closing, snapshot_closing,
+         CAST(computed_closing - snapshot_closing AS DECIMAL(20,2)) AS divergence_usd,
+         CASE WHEN {d('opening')} AND {flows} THEN 'opening_and_flows_break'
+              WHEN {d('closing')} AND {flows} THEN 'closing_and_flows_break'
+              WHEN {flows} THEN 'flows_break'
+              WHEN {d('opening')} THEN 'opening_break'
+              ELSE 'closing_break' END AS break_type
+  FROM pairs WHERE {keep.format(d_open=d('opening'), d_close=d('closing'), flows=flows)})"""
+
+
+_STRICT = "coalesce({a} <> {b}, false)"
+_NULL_SAFE = "({a} IS DISTINCT FROM {b})"
+SNAPSHOT_BREAKS = _labelled("snapshot_breaks", _STRICT, "computed_closing <> snapshot_closing")
+SNAPSHOT_BREAKS_ANY = _labelled(
+    "snapshot_breaks_any",
+    _NULL_SAFE,
+    "{d_open} OR {flows} OR {d_close}",
+)
+
+CHAIN = """chain AS (
+  SELECT *, lag(closing_position_usd) OVER (PARTITION BY currency ORDER BY snapshot_date) AS previous_closing_usd
+  FROM positions),
+chain_breaks AS (
+  SELECT *, CAST(opening_position_usd - previous_closing_usd AS DECIMAL(20,2)) AS divergence_usd
+  FROM chain WHERE opening_position_usd - previous_closing_usd <> 0)"""
+
+RECON = """recon AS (
+  SELECT * FROM snapshot_breaks
+  UNION ALL
+  SELECT snapshot_date, currency, opening_position_usd, NULL, net_buys_usd, NULL, net_sells_usd, NULL,
+         closing_position_usd, NULL, divergence_usd, 'integrity_chain_break'
+  FROM chain_breaks)"""
+
+_RECON_CHAIN = [*_CHAIN, PAIRS, SNAPSHOT_BREAKS, CHAIN, RECON]
+
+SNAPSHOT_BREAKS_SQL = _with(*_CHAIN, PAIRS, SNAPSHOT_BREAKS) + "SELECT * FROM snapshot_breaks"
+
+SNAPSHOT_BREAKS_ANY_SQL = _with(*_CHAIN, PAIRS, SNAPSHOT_BREAKS_ANY) + "SELECT * FROM snapshot_breaks_any"
+
+CHAIN_BREAKS_SQL = _with(*_CHAIN, CHAIN) + """
+SELECT snapshot_date, currency, opening_position_usd, previous_closing_usd, divergence_usd FROM chain_breaks"""
+
+CARRY_FORWARD_BREAKS_SQL = _with(*_CHAIN) + """
+SELECT t.snapshot_date AS break_date, t.currency, t.opening_position_usd AS opening_today,
+       y.closing_position_usd AS closing_yesterday,
+       CAST(t.opening_position_usd - y.closing_position_usd AS DECIMAL(20,2)) AS break_amount
+FROM positions t JOIN positions y ON y.currency = t.currency AND y.snapshot_date + 1 = t.snapshot_date
+WHERE t.opening_position_usd <> y.closing_position_usd"""
+
+RECONCILIATION_SQL = _with(*_RECON_CHAIN) + "SELECT * FROM recon"
+
+RECONCILIATION_SUMMARY_SQL = _with(*_RECON_CHAIN) + """
+SELECT currency, snapshot_date AS break_date, computed_closing AS expected_position,
+       snapshot_closing AS actual_snapshot_position, divergence_usd AS divergence_amount,
+       CAST(row_number() OVER (PARTITION BY currency ORDER BY snapshot_date DESC, break_type DESC,
+            divergence_usd DESC NULLS LAST, computed_closing DESC NULLS LAST, snapshot_closing DESC NULLS LAST)
+            AS BIGINT) AS days_affected
+FROM recon"""
+
+RECONCILIATION_SUMMARY_CONTIGUOUS_SQL = _with(*_RECON_CHAIN) + """,
+break_days AS (SELECT DISTINCT currency, snapshot_date FROM recon),
+runs AS (
+  SELECT currency, snapshot_date,
+         date_diff('day', DATE '2000-01-01', snapshot_date)
+           - row_number() OVER (PARTITION BY currency ORDER BY snapshot_date) AS grp
+  FROM break_days),
+left_in_run AS (
+  SELECT currency, snapshot_date,
+         date_diff('day', snapshot_date, max(snapshot_date) OVER (PARTITION BY currency, grp)) + 1 AS days_left
+  FROM runs)
+SELECT r.currency, r.snapshot_date AS break_date, r.computed_closing AS expected_position,
+       r.snapshot_closing AS actual_snapshot_position, r.divergence_usd AS divergence_amount,
+       CAST(l.days_left AS BIGINT) AS days_affected
+FROM recon r JOIN left_in_run l ON l.currency = r.currency AND l.snapshot_date = r.snapshot_date"""
+
+ROOT_BREAKS_SQL = _with(*_RECON_CHAIN) + """
+SELECT currency, snapshot_date AS break_date, break_type, divergence_usd,
+       computed_closing AS expected_position, snapshot_closing AS actual_snapshot_position
+FROM (SELECT *, row_number() OVER (PARTITION BY currency ORDER BY snapshot_date, break_type,
+        divergence_usd NULLS FIRST, computed_closing NULLS FIRST, snapshot_closing NULLS FIRST) AS rn
+      FROM recon)
+WHERE rn = 1"""
+
+# -- late trades ---------------------------------------------------------------
+LATE = """late AS (
+  SELECT trade_ref, trade_date, currency, side, usd_equivalent, ingested_at,
+         CAST(CASE WHEN side = 'BUY' THEN usd_equivalent ELSE 0 END AS DECIMAL(20,2)) AS missed_net_buys_usd,
+         CAST(CASE WHEN side = 'SELL' THEN usd_equivalent ELSE 0 END AS DECIMAL(20,2)) AS missed_net_sells_usd,
+         CAST(CASE WHEN side = 'BUY' THEN usd_equivalent ELSE -usd_equivalent END AS DECIMAL(20,2)) AS net_nop_impact_usd,
+         CAST(1 AS BIGINT) AS late_trade_count,
+         CAST(date_diff('day', trade_date, CAST(ingested_at AS DATE)) AS BIGINT) AS days_late
+  FROM confirmed
+  WHERE date_diff('day', trade_date, CAST(ingested_at AS DATE)) > 3)"""
+
+LATE_TRADE_IMPACT_SQL = _with(STAGED, NEWEST, LATEST, CONFIRMED, LATE) + "SELECT * FROM late"
+
+LATE_IMPACT_BY_CURRENCY_SQL = _with(STAGED, NEWEST, LATEST, CONFIRMED, LATE) + """
+SELECT currency, CAST(count(*) AS BIGINT) AS late_trade_count,
+       CAST(coalesce(sum(missed_net_buys_usd), 0) AS DECIMAL(20,2)) AS missed_net_buys_usd,
+       CAST(coalesce(sum(missed_net_sells_usd), 0) AS DECIMAL(20,2)) AS missed_net_sells_usd,
+       CAST(coalesce(sum(net_nop_impact_usd), 0) AS DECIMAL(20,2)) AS net_nop_impact_usd,
+       CAST(max(days_late) AS BIGINT) AS max_days_late
+FROM late GROUP BY currency"""
+
+LATE_RESTATEMENT_SQL = _with(*_CHAIN, LATE) + """
+SELECT p.snapshot_date, p.currency, p.closing_position_usd,
+       CAST(coalesce(sum(l.net_nop_impact_usd), 0) AS DECIMAL(20,2)) AS late_unknown_usd,
+       CAST(p.closing_position_usd - coalesce(sum(l.net_nop_impact_usd), 0) AS DECIMAL(20,2)) AS closing_as_known
+FROM positions p LEFT JOIN late l
+  ON l.currency = p.currency AND l.trade_date <= p.snapshot_date AND CAST(l.ingested_at AS DATE) > p.snapshot_date
+GROUP BY p.snapshot_date, p.currency, p.closing_position_usd"""
+
+ROUNDING_NOISE_BY_CURRENCY_SQL = _with(STAGED.replace("staged AS", "recomputed AS").replace(
+    "TRY_CAST(ingested_at AS TIMESTAMP) AS ingested_at", "usd_equivalent AS stored_usd")) + """
+SELECT currency, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE stored_usd <> usd_equivalent) AS BIGINT) AS mismatched_rows,
+       CAST(coalesce(sum(stored_usd - usd_equivalent) FILTER (WHERE stored_usd <> usd_equivalent), 0)
+            AS DECIMAL(20,2)) AS stored_minus_recomputed
+FROM recomputed GROUP BY currency"""
+
+# -- reports over positions ----------------------------------------------------
+EXPOSURE_DAYS_SQL = _with(*_CHAIN) + """
+SELECT currency,
+       CAST(count(*) FILTER (WHERE closing_position_usd > 2000000) AS BIGINT) AS days_long,
+       CAST(count(*) FILTER (WHERE closing_position_usd < -1500000) AS BIGINT) AS days_short,
+       max(closing_position_usd) AS max_closing, min(closing_position_usd) AS min_closing
+FROM positions GROUP BY currency"""
+
+LIMIT_BREACH_HISTORY_SQL = _with(*_CHAIN) + """
+SELECT snapshot_date, currency, closing_position_usd,
+       CASE WHEN closing_position_usd > 2000000 THEN 'long' ELSE 'short' END AS side,
+       CAST(CASE WHEN closing_position_usd > 2000000 THEN closing_position_usd - 2000000
+                 ELSE closing_position_usd + 1500000 END AS DECIMAL(20,2)) AS breach_amount
+FROM positions WHERE closing_position_usd > 2000000 OR closing_position_usd < -1500000"""
+
+POSITION_LIMIT_BREACHES_SQL = _with(*_CHAIN) + """
+SELECT snapshot_date, currency, closing_position_usd,
+       CAST(CASE WHEN closing_position_usd > 2000000 THEN closing_position_usd - 2000000
+                 ELSE closing_position_usd + 1500000 END AS DECIMAL(20,2)) AS breach_amount
+FROM positions
+WHERE snapshot_date = DATE '2024-12-31' AND (closing_position_usd > 2000000 OR closing_position_usd < -1500000)"""
+
+
+def _zero_runs(source: str, where: str) -> str:
+    return f"""rows_in AS (SELECT * FROM {source} WHERE {where}),
+labelled AS (
+  SELECT *, sum(CASE WHEN confirmed_trade_count <> 0 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY currency ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS grp
+  FROM rows_in),
+runs AS (
+  SELECT currency, CAST(count(*) AS BIGINT) AS streak_length,
+         min(snapshot_date) AS streak_start, max(snapshot_date) AS streak_end
+  FROM labelled WHERE confirmed_trade_count = 0 GROUP BY currency, grp)"""
+
+
+STALE_STREAK_HISTORY_SQL = _with(*_CHAIN, _zero_runs("positions", "true")) + """
+SELECT currency, streak_start, streak_end, streak_length FROM runs WHERE streak_length >= 5"""
+
+_WINDOW = "snapshot_date BETWEEN DATE '2024-12-31' - 15 AND DATE '2024-12-31'"
+
+STALE_POSITION_STREAKS_SQL = _with(*_CHAIN, _zero_runs("positions", _WINDOW)) + """
+SELECT currency, streak_length, streak_start, streak_end FROM runs WHERE streak_length >= 5"""
+
+STALE_POSITION_STREAKS_BUSINESS_DAYS_SQL = _with(
+    *_CHAIN, _zero_runs("positions", _WINDOW + " AND is_trading_day")
+) + """
+SELECT currency, streak_length, streak_start, streak_end FROM runs WHERE streak_length >= 5"""
+
+STALE_DAY_STATS_SQL = _with(*_CHAIN, _zero_runs("positions", "true")) + """
+SELECT c.currency, CAST(coalesce(sum(r.streak_length), 0) AS BIGINT) AS zero_trade_days,
+       CAST(coalesce(max(r.streak_length), 0) AS BIGINT) AS longest_zero_run
+FROM (SELECT DISTINCT currency FROM positions) c LEFT JOIN runs r ON r.currency = c.currency
+GROUP BY c.currency"""
+
+VOLATILITY_LIMITS_SQL = _with(*_CHAIN) + """,
+changes AS (
+  SELECT snapshot_date, currency, CAST(closing_position_usd - opening_position_usd AS DECIMAL(20,2)) AS change_usd
+  FROM positions),
+rolled AS (
+  SELECT *, count(*) OVER w AS n, count(change_usd) OVER w AS n_change,
+         stddev_samp(CAST(change_usd AS DOUBLE)) OVER w AS sd
+  FROM changes WINDOW w AS (PARTITION BY currency ORDER BY snapshot_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT snapshot_date, currency, change_usd,
+       CASE WHEN n = 20 AND n_change = 20 THEN sd END AS rolling_std_usd,
+       CASE WHEN n = 20 AND n_change = 20 THEN sd * 3 END AS volatility_limit_usd
+FROM rolled"""
+
+# -- cooldown ------------------------------------------------------------------
+COOLDOWN_REPLAY_SQL = """WITH RECURSIVE
+cand AS (SELECT DISTINCT alert_type, currency, detected_at FROM alert_candidates),
+fired(alert_type, currency, fired_at) AS (
+  SELECT alert_type, currency, min(detected_at) FROM cand GROUP BY alert_type, currency
+  UNION ALL
+  SELECT f.alert_type, f.currency,
+         (SELECT min(c.detected_at) FROM cand c
+          WHERE c.alert_type = f.alert_type AND c.currency = f.currency
+            AND c.detected_at >= f.fired_at + INTERVAL 30 MINUTE)
+  FROM fired f WHERE f.fired_at IS NOT NULL)
+SELECT alert_type, currency, fired_at FROM fired WHERE fired_at IS NOT NULL"""
