@@ -9,15 +9,21 @@ publish a table write it to the session's table store (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfx.functions.dates import utc_timestamp_literal
+from tallyfx.functions.money import usd_from_local
 from tallyfx.operators import alerts as al
+from tallyfx.operators import merge as mg
+from tallyfx.operators import quality as qa
 from tallyfx.operators import positions as pos
 from tallyfx.operators import reconcile as rc
 from tallyfx.operators import reports as rp
 from tallyfx.operators import trades as tr
 from tallyfx.plans.build import BatchBuild
 from tallyfx.sources.store import TableStore
-from tallyfx.sources.tables import read_source
+from tallyfx.sources.schemas import SOURCE_SCHEMAS
+from tallyfx.sources.tables import read_source, source_path
 
 
 def stage_trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,3 +283,175 @@ def update_cooldown_state(spark: SparkSession, source_dir: str, now: str = RUN_C
 def cooldown_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The alerts a 30-minute cooldown would have let through over all detections."""
     return al.cooldown_replay(read_source(spark, source_dir, "alert_candidates"))
+
+
+# -- loading, quality and drift ------------------------------------------------
+RAW_TABLES = ["trade_blotter", "daily_nop_snapshot"]
+
+
+def load_raw(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """Load the raw source tables into ``store`` when absent; (table_name, row_count) after the load.
+
+    Sources are read with their declared schemas.  A table already in the
+    store is left as it is, so a second load changes nothing.
+    """
+    counts = []
+    for name in RAW_TABLES:
+        table = store.create_if_absent(read_source(spark, source_dir, name), name)
+        counts.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    return counts[0].unionByName(counts[1])
+
+
+def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the blotter and snapshot into raw tables of a new store and report their sizes."""
+    return load_raw(spark, source_dir, TableStore.fresh(spark, "raw"))
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the raw sources that are missing, undocumented or of another type."""
+    found = {name: spark.read.parquet(source_path(source_dir, name)).schema for name in RAW_TABLES}
+    documented = {name: SOURCE_SCHEMAS[name] for name in RAW_TABLES}
+    return qa.schema_drift(spark, found, documented)
+
+
+def _relations(build: BatchBuild) -> dict[str, DataFrame]:
+    return {
+        "stage_trades": build.staged_trades,
+        "stage_snapshots": build.staged_snapshots,
+        "latest_trade_versions": build.latest_versions,
+        "confirmed_trades": build.confirmed,
+        "daily_trade_flows": build.flows,
+        "reconciliation": _reconciliation(build),
+    }
+
+
+def run_quality_suite(relations: dict[str, DataFrame], store: TableStore | None = None) -> DataFrame:
+    """Count every check; when a store is given, keep the violating rows of failed checks there.
+
+    Failures are reported, never raised.
+    """
+    checks = qa.standard_checks(relations)
+    summary = qa.summarize(checks)
+    if store is None:
+        return summary
+    written = store.replace(summary, "quality_summary")
+    failed = {(r["relation"], r["column_name"], r["test"]) for r in written.where(~F.col("passed")).collect()}
+    for check in checks:
+        if (check.relation, check.column_name, check.test) in failed:
+            store.replace(check.violations, f"quality_violations/{check.name}")
+    return written
+
+
+def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The project's assertions over the batch build; violating rows kept in a new store."""
+    build = BatchBuild(spark, source_dir)
+    return run_quality_suite(_relations(build), TableStore.fresh(spark, "quality"))
+
+
+def blotter_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of the blotter's documented faults and of the rows left at each stage."""
+    build = BatchBuild(spark, source_dir)
+    with_stored = build.raw_blotter.select(
+        "amount_local",
+        "status",
+        F.col("usd_equivalent").alias("stored_usd"),
+        usd_from_local("amount_local", "rate").alias("usd_equivalent"),
+    )
+    return qa.blotter_profile(with_stored, build.newest_versions)
+
+
+# -- incremental confirmed trades ----------------------------------------------
+STATE_BUILT_BEFORE = "2024-10-01 00:00:00"
+
+
+def _merge_run(spark: SparkSession, source_dir: str, retract: bool) -> DataFrame:
+    store = TableStore.fresh(spark, "confirmed-merge")
+    build = BatchBuild(spark, source_dir)
+    before = build.staged_trades.where(F.col("ingested_at") < utc_timestamp_literal(STATE_BUILT_BEFORE))
+    initial = tr.confirmed_trades(tr.latest_trade_versions(before))
+    return merge_into_store(store, build.staged_trades, retract, initial)
+
+
+def merge_into_store(
+    store: TableStore, staged: DataFrame, retract: bool, initial: DataFrame | None = None
+) -> DataFrame:
+    """One incremental run of the confirmed-trades table kept in ``store``.
+
+    ``initial`` seeds the table when the store has none.  The merged table is
+    written as a new version, never over the version being read, clustered by
+    trade date and currency.
+    """
+    layout = ["trade_date", "currency"]
+    if initial is not None and not store.exists("confirmed_trades"):
+        store.replace(initial, "confirmed_trades", cluster_by=layout)
+    merged = mg.merge_confirmed(store.read("confirmed_trades"), staged, retract=retract)
+    return store.replace(merged, "confirmed_trades", cluster_by=layout)
+
+
+def confirmed_trades_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental upsert of confirmed trades with a 7-day lookback, keeping reversed trades."""
+    return _merge_run(spark, source_dir, retract=False)
+
+
+def confirmed_trades_merge_retract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental upsert that also removes trades no longer confirmed."""
+    return _merge_run(spark, source_dir, retract=True)
+
+
+# -- the nightly build ---------------------------------------------------------
+def nightly(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """The whole batch build into ``store``, then the assertions; (relation, row_count) per table.
+
+    Each relation is written after its inputs and read back from the store by
+    the relations that use it, which cuts the lineage at every published
+    table.  Confirmed trades are merged into the store's existing table (a
+    full load the first time); the others are fully replaced.
+    """
+    build = BatchBuild(spark, source_dir)
+    written: dict[str, DataFrame] = {}
+    written["stage_trades"] = store.replace(build.staged_trades, "stage_trades")
+    written["stage_snapshots"] = store.replace(build.staged_snapshots, "stage_snapshots")
+    written["latest_trade_versions"] = store.replace(
+        tr.latest_trade_versions(written["stage_trades"]), "latest_trade_versions"
+    )
+    written["confirmed_trades"] = merge_into_store(store, written["stage_trades"], retract=True)
+    written["daily_trade_flows"] = store.replace(tr.daily_trade_flows(written["confirmed_trades"]), "daily_trade_flows")
+    written["late_trade_impact"] = store.replace(tr.late_trade_impact(written["confirmed_trades"]), "late_trade_impact")
+    positions = pos.computed_positions(written["stage_snapshots"], written["daily_trade_flows"])
+    written["computed_positions"] = store.replace(positions, "computed_positions")
+    written["carry_forward_breaks"] = store.replace(
+        rc.carry_forward_breaks(written["computed_positions"]), "carry_forward_breaks"
+    )
+    written["reconciliation"] = store.replace(
+        rc.reconciliation(written["computed_positions"], written["stage_snapshots"]), "reconciliation"
+    )
+    written["reconciliation_summary"] = store.replace(
+        rc.reconciliation_summary(written["reconciliation"]),
+        "reconciliation_summary",
+        cluster_by=["currency", "break_date"],
+    )
+    run_quality_suite({k: written[k] for k in _relations_order()}, store)
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count")
+        for name, df in written.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def _relations_order() -> list[str]:
+    return [
+        "stage_trades",
+        "stage_snapshots",
+        "latest_trade_versions",
+        "confirmed_trades",
+        "daily_trade_flows",
+        "reconciliation",
+    ]
+
+
+def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nightly build into a new store, with no earlier confirmed-trades table."""
+    return nightly(spark, source_dir, TableStore.fresh(spark, "nightly"))

@@ -327,3 +327,146 @@ fired(alert_type, currency, fired_at) AS (
             AND c.detected_at >= f.fired_at + INTERVAL 30 MINUTE)
   FROM fired f WHERE f.fired_at IS NOT NULL)
 SELECT alert_type, currency, fired_at FROM fired WHERE fired_at IS NOT NULL"""
+
+# -- loading, quality and drift ------------------------------------------------
+LOAD_RAW_TABLES_SQL = """
+SELECT 'trade_blotter' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM trade_blotter
+UNION ALL
+SELECT 'daily_nop_snapshot', CAST(count(*) AS BIGINT) FROM daily_nop_snapshot"""
+
+# Documented column types of the two raw sources, as Spark type names.
+_DOCUMENTED = """documented(table_name, column_name, expected_type) AS (VALUES
+  ('trade_blotter', 'trade_ref', 'string'), ('trade_blotter', 'trade_date', 'string'),
+  ('trade_blotter', 'value_date', 'string'), ('trade_blotter', 'currency', 'string'),
+  ('trade_blotter', 'side', 'string'), ('trade_blotter', 'amount_local', 'decimal(24,4)'),
+  ('trade_blotter', 'rate', 'decimal(18,8)'), ('trade_blotter', 'usd_equivalent', 'decimal(20,2)'),
+  ('trade_blotter', 'counterparty', 'string'), ('trade_blotter', 'trader', 'string'),
+  ('trade_blotter', 'status', 'string'), ('trade_blotter', 'notes', 'string'),
+  ('trade_blotter', 'ingested_at', 'string'),
+  ('daily_nop_snapshot', 'snapshot_date', 'string'), ('daily_nop_snapshot', 'currency', 'string'),
+  ('daily_nop_snapshot', 'is_trading_day', 'boolean'),
+  ('daily_nop_snapshot', 'opening_position_usd', 'decimal(20,2)'),
+  ('daily_nop_snapshot', 'net_buys_usd', 'decimal(20,2)'),
+  ('daily_nop_snapshot', 'net_sells_usd', 'decimal(20,2)'),
+  ('daily_nop_snapshot', 'closing_position_usd', 'decimal(20,2)'),
+  ('daily_nop_snapshot', 'confirmed_trade_count', 'bigint'))"""
+
+SCHEMA_DRIFT_REPORT_SQL = "WITH " + _DOCUMENTED + """,
+found AS (
+  SELECT table_name, column_name,
+         CASE WHEN data_type = 'VARCHAR' THEN 'string'
+              WHEN data_type = 'BOOLEAN' THEN 'boolean'
+              WHEN data_type = 'BIGINT' THEN 'bigint'
+              WHEN data_type = 'INTEGER' THEN 'int'
+              WHEN data_type = 'DOUBLE' THEN 'double'
+              WHEN data_type = 'DATE' THEN 'date'
+              WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp'
+              WHEN data_type LIKE 'DECIMAL%' THEN lower(replace(data_type, ' ', ''))
+              ELSE lower(data_type) END AS actual_type
+  FROM information_schema.columns WHERE table_name IN ('trade_blotter', 'daily_nop_snapshot'))
+SELECT coalesce(d.table_name, f.table_name) AS table_name, coalesce(d.column_name, f.column_name) AS column_name,
+       d.expected_type, f.actual_type
+FROM documented d FULL JOIN found f ON f.table_name = d.table_name AND f.column_name = d.column_name
+WHERE d.expected_type IS DISTINCT FROM f.actual_type"""
+
+
+def _count(relation: str, column: str, test: str, source: str, where: str) -> str:
+    return (
+        f"SELECT '{relation}' AS relation, '{column}' AS column_name, '{test}' AS test, "
+        f"CAST(count(*) AS BIGINT) AS failing_rows FROM {source} WHERE {where}"
+    )
+
+
+def _dup(relation: str, column: str, source: str, cols: str) -> str:
+    present = " AND ".join(f"{c.strip()} IS NOT NULL" for c in cols.split(","))
+    return (
+        f"SELECT '{relation}', '{column}', 'unique', CAST(count(*) AS BIGINT) FROM "
+        f"(SELECT {cols} FROM {source} WHERE {present} GROUP BY {cols} HAVING count(*) > 1)"
+    )
+
+
+_CHECKS = "\nUNION ALL ".join(
+    [
+        _count("stage_trades", "trade_ref", "not_null", "staged", "trade_ref IS NULL"),
+        _count("stage_trades", "trade_date", "not_null", "staged", "trade_date IS NULL"),
+        _count("stage_trades", "ingested_at", "not_null", "staged", "ingested_at IS NULL"),
+        _count("stage_snapshots", "snapshot_date", "not_null", "snap", "snapshot_date IS NULL"),
+        _count("stage_snapshots", "currency", "not_null", "snap", "currency IS NULL"),
+        _count("stage_snapshots", "closing_position_usd", "not_null", "snap", "closing_position_usd IS NULL"),
+        _count("latest_trade_versions", "trade_ref", "not_null", "latest", "trade_ref IS NULL"),
+        _count("confirmed_trades", "trade_ref", "not_null", "confirmed", "trade_ref IS NULL"),
+        _count("confirmed_trades", "trade_date", "not_null", "confirmed", "trade_date IS NULL"),
+        _count("daily_trade_flows", "trade_date", "not_null", "flows", "trade_date IS NULL"),
+        _count("reconciliation", "divergence_usd", "not_null", "recon", "divergence_usd IS NULL"),
+        _dup("latest_trade_versions", "trade_ref", "latest", "trade_ref"),
+        _dup("confirmed_trades", "trade_ref", "confirmed", "trade_ref"),
+        _dup("stage_snapshots", "snapshot_date,currency", "snap", "snapshot_date, currency"),
+        _count(
+            "latest_trade_versions", "status", "accepted_values", "latest",
+            "status IS NOT NULL AND status NOT IN ('confirmed', 'pending', 'reversed')",
+        ),
+        _count("confirmed_trades", "status", "accepted_values", "confirmed", "status IS NOT NULL AND status <> 'confirmed'"),
+        _count("stage_trades", "side", "accepted_values", "staged", "side IS NOT NULL AND side NOT IN ('BUY', 'SELL')"),
+    ]
+)
+
+DATA_QUALITY_SUITE_SQL = _with(*_RECON_CHAIN) + f"""
+SELECT relation, column_name, test, failing_rows, failing_rows = 0 AS passed FROM (
+{_CHECKS})"""
+
+_STORED = STAGED.replace("staged AS", "with_stored AS").replace(
+    "TRY_CAST(ingested_at AS TIMESTAMP) AS ingested_at", "trade_blotter.usd_equivalent AS stored_usd"
+).replace("FROM trade_blotter)", "FROM trade_blotter)").replace(" AS usd_equivalent,", " AS recomputed_usd,")
+
+BLOTTER_PROFILE_SQL = _with(STAGED, NEWEST, _STORED) + """
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM trade_blotter) AS raw_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM trade_blotter WHERE abs(amount_local) > 2147483647) AS amount_over_32_bits,
+  (SELECT CAST(count(*) AS BIGINT) FROM with_stored WHERE stored_usd <> recomputed_usd) AS usd_mismatch_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM trade_blotter WHERE status IS NULL) AS null_status_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM newest) AS version_groups,
+  (SELECT CAST(count(*) AS BIGINT) FROM newest WHERE status IS NULL) AS null_status_trades,
+  (SELECT CAST(count(*) AS BIGINT) FROM newest WHERE status IS NOT NULL) AS deduped_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM newest WHERE status = 'confirmed') AS confirmed_rows"""
+
+# -- incremental confirmed trades ----------------------------------------------
+# The state table: confirmed trades built from versions ingested before 2024-10-01.
+_STATE = [
+    "staged_t AS (SELECT * FROM staged WHERE ingested_at < TIMESTAMP '2024-10-01 00:00:00')",
+    NEWEST.replace("newest AS", "newest_t AS").replace("FROM staged)", "FROM staged_t)"),
+    "latest_t AS (SELECT * FROM newest_t WHERE status IS NOT NULL)",
+    CONFIRMED.replace("confirmed AS", "state_t AS").replace("FROM latest ", "FROM latest_t "),
+    "mark AS (SELECT max(ingested_at) - INTERVAL 7 DAY AS cutoff FROM state_t)",
+]
+
+CONFIRMED_TRADES_MERGE_SQL = _with(STAGED, NEWEST, LATEST, CONFIRMED, *_STATE) + """,
+candidates AS (SELECT c.* FROM confirmed c, mark WHERE c.ingested_at >= mark.cutoff)
+SELECT * FROM candidates
+UNION ALL
+SELECT t.* FROM state_t t
+WHERE NOT EXISTS (SELECT 1 FROM candidates c WHERE c.trade_ref IS NOT DISTINCT FROM t.trade_ref)"""
+
+CONFIRMED_TRADES_MERGE_RETRACT_SQL = _with(STAGED, NEWEST, LATEST, CONFIRMED, *_STATE) + """,
+changed AS (SELECT n.trade_ref, n.status FROM newest n, mark WHERE n.ingested_at >= mark.cutoff)
+SELECT t.* FROM state_t t
+WHERE NOT EXISTS (SELECT 1 FROM changed c WHERE c.trade_ref IS NOT DISTINCT FROM t.trade_ref)
+UNION ALL
+SELECT c.* FROM confirmed c
+WHERE EXISTS (SELECT 1 FROM changed g WHERE g.trade_ref IS NOT DISTINCT FROM c.trade_ref)"""
+
+# -- the nightly build ---------------------------------------------------------
+NIGHTLY_BUILD_SQL = _with(*_RECON_CHAIN, LATE) + """,
+carry AS (
+  SELECT t.snapshot_date FROM positions t JOIN positions y
+    ON y.currency = t.currency AND y.snapshot_date + 1 = t.snapshot_date
+  WHERE t.opening_position_usd <> y.closing_position_usd)
+SELECT 'stage_trades' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM staged
+UNION ALL SELECT 'stage_snapshots', count(*) FROM snap
+UNION ALL SELECT 'latest_trade_versions', count(*) FROM latest
+UNION ALL SELECT 'confirmed_trades', count(*) FROM confirmed
+UNION ALL SELECT 'daily_trade_flows', count(*) FROM flows
+UNION ALL SELECT 'late_trade_impact', count(*) FROM late
+UNION ALL SELECT 'computed_positions', count(*) FROM positions
+UNION ALL SELECT 'carry_forward_breaks', count(*) FROM carry
+UNION ALL SELECT 'reconciliation', count(*) FROM recon
+UNION ALL SELECT 'reconciliation_summary', count(*) FROM recon"""

@@ -54,3 +54,21 @@ def test_matches_reference(spark, request, which, name):
     source_dir = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_matches_sql(job(spark, source_dir), source_dir, sql)
+
+MORE = {
+    "load_raw_tables": (batch.load_raw_tables, ref.LOAD_RAW_TABLES_SQL),
+    "schema_drift_report": (batch.schema_drift_report, ref.SCHEMA_DRIFT_REPORT_SQL),
+    "data_quality_suite": (batch.data_quality_suite, ref.DATA_QUALITY_SUITE_SQL),
+    "blotter_profile": (batch.blotter_profile, ref.BLOTTER_PROFILE_SQL),
+    "confirmed_trades_merge": (batch.confirmed_trades_merge, ref.CONFIRMED_TRADES_MERGE_SQL),
+    "confirmed_trades_merge_retract": (batch.confirmed_trades_merge_retract, ref.CONFIRMED_TRADES_MERGE_RETRACT_SQL),
+    "nightly_build": (batch.nightly_build, ref.NIGHTLY_BUILD_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_build_steps_match_reference(spark, request, which, name):
+    source_dir = request.getfixturevalue(which)
+    job, sql = MORE[name]
+    assert_matches_sql(job(spark, source_dir), source_dir, sql)
