@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyfx.functions.dates import utc_timestamp_literal
 from tallyfx.functions.money import usd_from_local
 from tallyfx.operators import alerts as al
+from tallyfx.operators import ledger as lg
 from tallyfx.operators import merge as mg
 from tallyfx.operators import quality as qa
 from tallyfx.operators import positions as pos
@@ -455,3 +456,98 @@ def _relations_order() -> list[str]:
 def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nightly build into a new store, with no earlier confirmed-trades table."""
     return nightly(spark, source_dir, TableStore.fresh(spark, "nightly"))
+
+
+# -- the trade ledger ----------------------------------------------------------
+LEDGER_FIRST_DAY = "2023-01-01"
+LEDGER_LAST_DAY = "2024-12-31"
+AS_KNOWN_CUTOFF = "2024-06-30 18:00:00"
+
+
+class LedgerBuild:
+    """Relations of the ledger over the landed messages of ``source_dir``."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.messages = read_source(spark, source_dir, "ledger_messages")
+        self.ledger = lg.first_landed(self.messages)
+        self.valid = lg.valid_messages(self.ledger)
+        self.entries = lg.ledger_entries(self.valid)
+
+
+def split_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed messages that fail validation, each with its reason."""
+    return lg.dead_letters(LedgerBuild(spark, source_dir).ledger)
+
+
+def ledger_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed USD entries of every trade's valid events."""
+    return LedgerBuild(spark, source_dir).entries
+
+
+def ledger_trade_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ledger trade's booked version after all its valid events."""
+    return lg.ledger_trade_state(LedgerBuild(spark, source_dir).valid)
+
+
+def live_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Position per currency from all ledger entries."""
+    return lg.entry_positions(LedgerBuild(spark, source_dir).entries)
+
+
+def positions_as_known(spark: SparkSession, source_dir: str, cutoff: str = AS_KNOWN_CUTOFF) -> DataFrame:
+    """Position per currency from the entries published up to ``cutoff``."""
+    return lg.positions_as_known(LedgerBuild(spark, source_dir).entries, cutoff)
+
+
+def eod_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-of-day positions per currency and day, as known at each day's 18:00 UTC cutoff."""
+    return lg.eod_snapshots(LedgerBuild(spark, source_dir).entries, LEDGER_FIRST_DAY, LEDGER_LAST_DAY)
+
+
+def reconcile_live_to_eod(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live minus the last frozen end-of-day position, against the entries after its cutoff."""
+    entries = LedgerBuild(spark, source_dir).entries
+    live = lg.entry_positions(entries)
+    eod = lg.eod_snapshots(entries, LEDGER_FIRST_DAY, LEDGER_LAST_DAY)
+    return lg.reconcile_live_to_eod(live, eod, entries, LEDGER_LAST_DAY)
+
+
+def ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery delay per five-minute landing window, every landed row included."""
+    return lg.ingest_lag(read_source(spark, source_dir, "ledger_messages"))
+
+
+def blotter_signed_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The blotter's replaced versions recast as retract and add entries."""
+    return lg.blotter_signed_entries(BatchBuild(spark, source_dir).staged_trades)
+
+
+KNOWN_AT = "2024-06-30 18:00:00"
+
+
+def computed_positions_as_known(spark: SparkSession, source_dir: str, known_at: str = KNOWN_AT) -> DataFrame:
+    """Positions as known at ``known_at`` against positions now, and the restatement between them.
+
+    The earlier build sees only versions ingested by ``known_at``; calendar
+    and seed still come from the whole snapshot.
+    """
+    now = BatchBuild(spark, source_dir)
+    known = now.staged_trades.where(F.col("ingested_at") <= utc_timestamp_literal(known_at))
+    then_flows = tr.daily_trade_flows(tr.confirmed_trades(tr.latest_trade_versions(known)))
+    then_positions = pos.computed_positions(now.staged_snapshots, then_flows)
+    return (
+        then_positions.where(F.col("snapshot_date") <= F.lit(known_at[:10]).cast("date"))
+        .select("snapshot_date", "currency", F.col("closing_position_usd").alias("closing_as_known"))
+        .join(
+            now.positions.select("snapshot_date", "currency", F.col("closing_position_usd").alias("closing_now")),
+            ["snapshot_date", "currency"],
+            "inner",
+        )
+        .select(
+            "snapshot_date",
+            "currency",
+            "closing_as_known",
+            "closing_now",
+            (F.col("closing_now") - F.col("closing_as_known")).cast("decimal(20,2)").alias("restatement_usd"),
+        )
+    )

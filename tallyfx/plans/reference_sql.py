@@ -470,3 +470,164 @@ UNION ALL SELECT 'computed_positions', count(*) FROM positions
 UNION ALL SELECT 'carry_forward_breaks', count(*) FROM carry
 UNION ALL SELECT 'reconciliation', count(*) FROM recon
 UNION ALL SELECT 'reconciliation_summary', count(*) FROM recon"""
+
+# -- the trade ledger ----------------------------------------------------------
+LANDED = """landed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, message_id) AS rn
+    FROM ledger_messages) WHERE rn = 1)"""
+
+_NUMBER = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+CHECKED = f"""checked AS (
+  SELECT *, CASE
+    WHEN event_type IS NULL OR event_type NOT IN ('confirmation', 'amendment', 'reversal') THEN 'unknown_event_type'
+    WHEN payload IS NULL OR NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT'
+      THEN 'unparseable_payload'
+    WHEN coalesce(json_type(payload, '$.trade_ref'), 'NULL') = 'NULL'
+      OR coalesce(json_type(payload, '$.trade_date'), 'NULL') = 'NULL'
+      OR coalesce(json_type(payload, '$.currency'), 'NULL') = 'NULL'
+      OR coalesce(json_type(payload, '$.side'), 'NULL') = 'NULL'
+      OR coalesce(json_type(payload, '$.amount_local'), 'NULL') = 'NULL'
+      OR coalesce(json_type(payload, '$.rate'), 'NULL') = 'NULL'
+      OR coalesce(json_type(payload, '$.status'), 'NULL') = 'NULL' THEN 'missing_field'
+    WHEN json_type(payload, '$.amount_local') NOT IN {_NUMBER}
+      OR json_type(payload, '$.rate') NOT IN {_NUMBER}
+      OR json_type(payload, '$.trade_date') <> 'VARCHAR'
+      OR NOT regexp_full_match(payload ->> '$.trade_date', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      OR TRY_CAST(payload ->> '$.trade_date' AS DATE) IS NULL THEN 'bad_type'
+  END AS reason
+  FROM landed)"""
+
+VERSIONS = """versions AS (
+  SELECT event_id, event_type, trade_ref, publish_time,
+         TRY_CAST(payload ->> '$.trade_date' AS DATE) AS v_date, payload ->> '$.currency' AS v_ccy,
+         payload ->> '$.side' AS v_side,
+         CAST(payload ->> '$.amount_local' AS DECIMAL(38,10)) AS amt, CAST(payload ->> '$.rate' AS DECIMAL(38,10)) AS rt,
+         event_type <> 'reversal' AND coalesce(payload ->> '$.status' = 'confirmed', false) AS booked
+  FROM checked WHERE reason IS NULL),
+valued AS (
+  SELECT *,
+    CASE WHEN amt IS NULL OR rt IS NULL OR rt = 0 THEN NULL ELSE
+      CAST(CAST(sign(amt) * sign(rt) *
+        ((abs(CAST(amt * 10000000000 AS HUGEINT)) * 200 + abs(CAST(rt * 10000000000 AS HUGEINT)))
+         // (2 * abs(CAST(rt * 10000000000 AS HUGEINT)))) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2))
+      AS DECIMAL(20,2)) END AS usd
+  FROM versions),
+signed AS (
+  SELECT *, CAST(CASE WHEN v_side = 'BUY' THEN usd WHEN v_side = 'SELL' THEN -usd
+                      WHEN usd IS NOT NULL THEN 0 END AS DECIMAL(20,2)) AS val
+  FROM valued)"""
+
+ENTRIES = """seq AS (
+  SELECT *, lag(booked) OVER w AS pb, lag(val) OVER w AS pv, lag(v_date) OVER w AS pd, lag(v_ccy) OVER w AS pc
+  FROM signed WINDOW w AS (PARTITION BY trade_ref ORDER BY publish_time, event_id)),
+entries AS (
+  SELECT event_id, 'retract' AS entry_kind, trade_ref, pd AS trade_date, pc AS currency,
+         CAST(-pv AS DECIMAL(20,2)) AS signed_usd, publish_time
+  FROM seq WHERE coalesce(pb, false)
+  UNION ALL
+  SELECT event_id, 'add', trade_ref, v_date, v_ccy, val, publish_time FROM seq WHERE booked)"""
+
+_LEDGER = [LANDED, CHECKED, VERSIONS, ENTRIES]
+
+SPLIT_DEAD_LETTERS_SQL = _with(LANDED, CHECKED) + """
+SELECT message_id, event_id, event_type, trade_ref, publish_time, landed_at, payload, reason
+FROM checked WHERE reason IS NOT NULL"""
+
+LEDGER_ENTRIES_SQL = _with(*_LEDGER) + "SELECT * FROM entries"
+
+LEDGER_TRADE_STATE_SQL = _with(LANDED, CHECKED, VERSIONS) + """
+SELECT trade_ref, event_id AS last_event_id, publish_time AS last_publish_time, booked,
+       CASE WHEN booked THEN v_date END AS trade_date, CASE WHEN booked THEN v_ccy END AS currency,
+       CASE WHEN booked THEN v_side END AS side,
+       CASE WHEN booked THEN CAST(amt AS DECIMAL(24,4)) END AS amount_local,
+       CASE WHEN booked THEN CAST(rt AS DECIMAL(18,8)) END AS rate,
+       CASE WHEN booked THEN val END AS signed_usd
+FROM (SELECT *, row_number() OVER (PARTITION BY trade_ref ORDER BY publish_time DESC, event_id DESC) AS rn FROM signed)
+WHERE rn = 1"""
+
+LIVE_POSITIONS_SQL = _with(*_LEDGER) + """
+SELECT currency, CAST(coalesce(sum(signed_usd), 0) AS DECIMAL(20,2)) AS position_usd,
+       CAST(count(*) AS BIGINT) AS entry_count
+FROM entries GROUP BY currency"""
+
+POSITIONS_AS_KNOWN_SQL = _with(*_LEDGER) + """
+SELECT currency, CAST(coalesce(sum(signed_usd), 0) AS DECIMAL(20,2)) AS position_usd,
+       CAST(count(*) AS BIGINT) AS entry_count
+FROM entries WHERE publish_time <= TIMESTAMPTZ '2024-06-30 18:00:00+00'
+GROUP BY currency"""
+
+EOD = """days AS (
+  SELECT CAST(d AS DATE) AS eod_date
+  FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) AS g(d)),
+eod AS (
+  SELECT k.eod_date, c.currency, CAST(coalesce(sum(e.signed_usd), 0) AS DECIMAL(20,2)) AS eod_position_usd
+  FROM days k CROSS JOIN (SELECT DISTINCT currency FROM entries) c
+  LEFT JOIN entries e ON e.currency IS NOT DISTINCT FROM c.currency
+    AND e.publish_time <= CAST(CAST(k.eod_date AS VARCHAR) || ' 18:00:00+00' AS TIMESTAMPTZ)
+  GROUP BY k.eod_date, c.currency)"""
+
+EOD_SNAPSHOTS_SQL = _with(*_LEDGER, EOD) + "SELECT * FROM eod"
+
+RECONCILE_LIVE_TO_EOD_SQL = _with(*_LEDGER, EOD) + """,
+live AS (SELECT currency, sum(signed_usd) AS live FROM entries GROUP BY currency),
+frozen AS (SELECT currency, eod_position_usd AS eod FROM eod WHERE eod_date = DATE '2024-12-31'),
+after_cut AS (
+  SELECT currency, sum(signed_usd) AS after_cut FROM entries
+  WHERE publish_time > TIMESTAMPTZ '2024-12-31 18:00:00+00' GROUP BY currency),
+keys AS (SELECT currency FROM live UNION SELECT currency FROM frozen)
+SELECT k.currency, CAST(coalesce(l.live, 0) AS DECIMAL(20,2)) AS live_position_usd,
+       CAST(coalesce(f.eod, 0) AS DECIMAL(20,2)) AS eod_position_usd,
+       CAST(coalesce(a.after_cut, 0) AS DECIMAL(20,2)) AS after_cutoff_usd,
+       CAST(coalesce(l.live, 0) - coalesce(f.eod, 0) - coalesce(a.after_cut, 0) AS DECIMAL(20,2)) AS residue_usd
+FROM keys k
+LEFT JOIN live l ON l.currency IS NOT DISTINCT FROM k.currency
+LEFT JOIN frozen f ON f.currency IS NOT DISTINCT FROM k.currency
+LEFT JOIN after_cut a ON a.currency IS NOT DISTINCT FROM k.currency"""
+
+INGEST_LAG_SQL = """
+SELECT to_timestamp(floor(epoch_us(landed_at) / 300000000) * 300) AS window_start,
+       to_timestamp(floor(epoch_us(landed_at) / 300000000) * 300 + 300) AS window_end,
+       CAST(count(*) AS BIGINT) AS messages,
+       max((epoch_us(landed_at) - epoch_us(publish_time)) / 1000000.0) AS max_lag_seconds,
+       CAST(count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(publish_time) > 60000000) AS BIGINT) AS breaches
+FROM ledger_messages
+GROUP BY floor(epoch_us(landed_at) / 300000000)"""
+
+BLOTTER_SIGNED_ENTRIES_SQL = _with(STAGED) + """,
+bv AS (SELECT DISTINCT * FROM staged WHERE trade_ref IS NOT NULL),
+bseq AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_ref ORDER BY ingested_at, trade_date NULLS FIRST,
+    value_date NULLS FIRST, currency NULLS FIRST, side NULLS FIRST, amount_local NULLS FIRST, rate NULLS FIRST,
+    counterparty NULLS FIRST, trader NULLS FIRST, status NULLS FIRST, notes NULLS FIRST) AS version_seq
+  FROM bv),
+bval AS (
+  SELECT *, coalesce(status = 'confirmed', false) AS booked,
+         CAST(CASE WHEN side = 'BUY' THEN usd_equivalent WHEN side = 'SELL' THEN -usd_equivalent
+                   WHEN usd_equivalent IS NOT NULL THEN 0 END AS DECIMAL(20,2)) AS val
+  FROM bseq),
+blag AS (
+  SELECT *, lag(booked) OVER w AS pb, lag(val) OVER w AS pv, lag(trade_date) OVER w AS pd, lag(currency) OVER w AS pc
+  FROM bval WINDOW w AS (PARTITION BY trade_ref ORDER BY version_seq))
+SELECT trade_ref, CAST(version_seq AS BIGINT) AS version_seq, 'retract' AS entry_kind, pd AS trade_date,
+       pc AS currency, CAST(-pv AS DECIMAL(20,2)) AS signed_usd, ingested_at
+FROM blag WHERE coalesce(pb, false)
+UNION ALL
+SELECT trade_ref, CAST(version_seq AS BIGINT), 'add', trade_date, currency, val, ingested_at FROM blag WHERE booked"""
+
+_KNOWN = [
+    "staged_k AS (SELECT * FROM staged WHERE ingested_at <= TIMESTAMP '2024-06-30 18:00:00')",
+    NEWEST.replace("newest AS", "newest_k AS").replace("FROM staged)", "FROM staged_k)"),
+    "latest_k AS (SELECT * FROM newest_k WHERE status IS NOT NULL)",
+    CONFIRMED.replace("confirmed AS", "confirmed_k AS").replace("FROM latest WHERE", "FROM latest_k WHERE"),
+    FLOWS.replace("flows AS", "flows_k AS").replace("FROM confirmed GROUP", "FROM confirmed_k GROUP"),
+    FILLED.replace("filled AS", "filled_k AS").replace("LEFT JOIN flows f", "LEFT JOIN flows_k f"),
+    _positions("positions_k", ignore=False).replace("FROM filled)", "FROM filled_k)"),
+]
+
+COMPUTED_POSITIONS_AS_KNOWN_SQL = _with(*_CHAIN, *_KNOWN) + """
+SELECT k.snapshot_date, k.currency, k.closing_position_usd AS closing_as_known,
+       p.closing_position_usd AS closing_now,
+       CAST(p.closing_position_usd - k.closing_position_usd AS DECIMAL(20,2)) AS restatement_usd
+FROM positions_k k JOIN positions p ON p.snapshot_date = k.snapshot_date AND p.currency = k.currency
+WHERE k.snapshot_date <= DATE '2024-06-30'"""

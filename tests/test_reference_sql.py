@@ -72,3 +72,24 @@ def test_build_steps_match_reference(spark, request, which, name):
     source_dir = request.getfixturevalue(which)
     job, sql = MORE[name]
     assert_matches_sql(job(spark, source_dir), source_dir, sql)
+
+LEDGER = {
+    "split_dead_letters": (batch.split_dead_letters, ref.SPLIT_DEAD_LETTERS_SQL),
+    "ledger_entries": (batch.ledger_entries, ref.LEDGER_ENTRIES_SQL),
+    "ledger_trade_state": (batch.ledger_trade_state, ref.LEDGER_TRADE_STATE_SQL),
+    "live_positions": (batch.live_positions, ref.LIVE_POSITIONS_SQL),
+    "positions_as_known": (batch.positions_as_known, ref.POSITIONS_AS_KNOWN_SQL),
+    "eod_snapshots": (batch.eod_snapshots, ref.EOD_SNAPSHOTS_SQL),
+    "reconcile_live_to_eod": (batch.reconcile_live_to_eod, ref.RECONCILE_LIVE_TO_EOD_SQL),
+    "ingest_lag": (batch.ingest_lag, ref.INGEST_LAG_SQL),
+    "blotter_signed_entries": (batch.blotter_signed_entries, ref.BLOTTER_SIGNED_ENTRIES_SQL),
+    "computed_positions_as_known": (batch.computed_positions_as_known, ref.COMPUTED_POSITIONS_AS_KNOWN_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LEDGER))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ledger_matches_reference(spark, request, which, name):
+    source_dir = request.getfixturevalue(which)
+    job, sql = LEDGER[name]
+    assert_matches_sql(job(spark, source_dir), source_dir, sql)
