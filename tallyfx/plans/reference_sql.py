@@ -631,3 +631,18 @@ SELECT k.snapshot_date, k.currency, k.closing_position_usd AS closing_as_known,
        CAST(p.closing_position_usd - k.closing_position_usd AS DECIMAL(20,2)) AS restatement_usd
 FROM positions_k k JOIN positions p ON p.snapshot_date = k.snapshot_date AND p.currency = k.currency
 WHERE k.snapshot_date <= DATE '2024-06-30'"""
+
+# -- streams, stated as their final tables ------------------------------------------
+INGEST_LEDGER_SQL = _with(LANDED) + """
+SELECT message_id, event_id, event_type, trade_ref, publish_time, landed_at, payload FROM landed"""
+
+STREAM_LATEST_VERSIONS_SQL = LATEST_TRADE_VERSIONS_SQL
+
+STREAM_ALERTS_SQL = COOLDOWN_REPLAY_SQL.replace(
+    "SELECT alert_type, currency, fired_at FROM fired WHERE fired_at IS NOT NULL",
+    """SELECT f.fired_at AS triggered_at, f.alert_type, f.currency, max(c.payload) AS payload
+FROM fired f JOIN alert_candidates c
+  ON c.alert_type = f.alert_type AND c.currency = f.currency AND c.detected_at = f.fired_at
+WHERE f.fired_at IS NOT NULL
+GROUP BY f.fired_at, f.alert_type, f.currency""",
+)

@@ -84,7 +84,7 @@ class TableStore:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, hadoop_path
 
-    def _exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
@@ -130,7 +130,7 @@ class TableStore:
         return [
             f"{base}/{v}"
             for v in self._children(base)
-            if v.startswith("v") and self._exists(f"{base}/{v}/{_SUCCESS}")
+            if v.startswith("v") and self.path_exists(f"{base}/{v}/{_SUCCESS}")
         ]
 
     def current_path(self, name: str) -> str | None:
@@ -184,22 +184,29 @@ class TableStore:
 
     # -- append-only logs ----------------------------------------------------
     def log_path(self, name: str) -> str:
+        """Folder of the append-only table ``name``; its files may sit in nested batch folders."""
         return f"{self.table_path(name)}/log"
 
+    def checkpoint_path(self, name: str) -> str:
+        """Checkpoint folder for the stream that maintains ``name``."""
+        return f"{self.root}/_checkpoints/{name}"
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to the append-only table ``name``; existing files are never touched."""
         path = self.log_path(name)
         df.write.mode("append").parquet(path)
-        if not self._exists(f"{path}/{_SCHEMA_FILE}"):
+        if not self.path_exists(f"{path}/{_SCHEMA_FILE}"):
             self._write_text(f"{path}/{_SCHEMA_FILE}", df.schema.json())
 
     def read_log(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The append-only table ``name``, or None before its first append."""
         path = self.log_path(name)
-        if not self._exists(path):
+        if not self.path_exists(path):
             return None
         if schema is None:
             text = self._read_text(f"{path}/{_SCHEMA_FILE}")
             schema = StructType.fromJson(json.loads(text)) if text else None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
         return reader.parquet(path)

@@ -22,3 +22,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructT
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV files with a declared schema, as exported by upstream systems."""
     return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
+def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds table ``name``: its folder, or ``source_dir`` plus a name filter.
+
+    A file stream watches a folder.  A table stored as one Parquet file is
+    streamed from its parent folder with a glob on its file name.
+    """
+    path = source_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return source_dir.rstrip("/"), f"{name}.parquet"

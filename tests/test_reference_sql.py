@@ -6,6 +6,7 @@ import pytest
 
 from tallyfx.plans import batch
 from tallyfx.plans import reference_sql as ref
+from tallyfx.plans import streams
 
 from conftest import assert_matches_sql
 
@@ -93,3 +94,17 @@ def test_ledger_matches_reference(spark, request, which, name):
     source_dir = request.getfixturevalue(which)
     job, sql = LEDGER[name]
     assert_matches_sql(job(spark, source_dir), source_dir, sql)
+
+STREAMS = {
+    "ingest_ledger": (streams.ingest_ledger, ref.INGEST_LEDGER_SQL),
+    "stream_latest_versions": (streams.stream_latest_versions, ref.STREAM_LATEST_VERSIONS_SQL),
+    "stream_alerts": (streams.stream_alerts, ref.STREAM_ALERTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_final_tables_match_reference(spark, request, which, name):
+    source_dir = request.getfixturevalue(which)
+    job, sql = STREAMS[name]
+    assert_matches_sql(job(spark, source_dir), source_dir, sql)
