@@ -551,3 +551,16 @@ def computed_positions_as_known(spark: SparkSession, source_dir: str, known_at:
             (F.col("closing_now") - F.col("closing_as_known")).cast("decimal(20,2)").alias("restatement_usd"),
         )
     )
+
+
+def holiday_calendar_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positions on a calendar of weekdays minus each country's fixed-date public holidays."""
+    build = BatchBuild(spark, source_dir)
+    return pos.holiday_calendar_positions(build.staged_snapshots, build.flows, pos.holiday_table(spark))
+
+
+def holiday_stale_position_streaks(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Stale-position runs in business days of the holiday calendar."""
+    build = BatchBuild(spark, source_dir)
+    positions = pos.holiday_calendar_positions(build.staged_snapshots, build.flows, pos.holiday_table(spark))
+    return al.stale_position_streaks(positions, as_of, business_days=True)
