@@ -1,8 +1,9 @@
 """Data-quality checks, the blotter profile and schema drift.
 
-A check is a DataFrame of violating rows; empty means pass.  The suite counts
-all checks in one Spark job (a union of small aggregates) and keeps the
-violating rows of failed checks for inspection.
+A check is a DataFrame of violating rows; empty means pass.  The suite writes
+the violating rows of all checks in one Spark job (a union, each row kept as
+JSON text beside its check) and counts the summary from that small table, so
+the checked relations are scanned once and failures stay open to inspection.
 """
 
 from __future__ import annotations
@@ -113,6 +114,44 @@ def summarize(checks: Sequence[Check]) -> DataFrame:
     return out.withColumn("passed", F.col("failing_rows") == 0)
 
 
+def _check_rows(checks: Sequence[Check]):
+    return [(c.relation, c.column_name, c.test) for c in checks]
+
+
+def violation_rows(checks: Sequence[Check]) -> DataFrame:
+    """All violating rows of all checks in one table: the check's key and the row as JSON text."""
+    parts = [
+        c.violations.select(
+            F.lit(c.relation).alias("relation"),
+            F.lit(c.column_name).alias("column_name"),
+            F.lit(c.test).alias("test"),
+            F.to_json(F.struct(*c.violations.columns)).alias("row"),
+        )
+        for c in checks
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def summarize_from(violations: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The summary counted from a table of violating rows; checks without rows pass."""
+    spark = violations.sparkSession
+    listed = spark.createDataFrame(_check_rows(checks), "relation string, column_name string, test string")
+    counts = violations.groupBy("relation", "column_name", "test").agg(F.count(F.lit(1)).alias("failing_rows"))
+    return (
+        listed.join(counts, ["relation", "column_name", "test"], "left")
+        .select(
+            "relation",
+            "column_name",
+            "test",
+            F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long").alias("failing_rows"),
+        )
+        .withColumn("passed", F.col("failing_rows") == 0)
+    )
+
+
 def blotter_profile(staged: DataFrame, newest: DataFrame) -> DataFrame:
     """One row counting the blotter's documented faults and the rows left at each stage.
 

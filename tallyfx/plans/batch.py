@@ -327,20 +327,18 @@ def _relations(build: BatchBuild) -> dict[str, DataFrame]:
 
 
 def run_quality_suite(relations: dict[str, DataFrame], store: TableStore | None = None) -> DataFrame:
-    """Count every check; when a store is given, keep the violating rows of failed checks there.
+    """Count every check; when a store is given, keep the violating rows there.
 
-    Failures are reported, never raised.
+    With a store, the violating rows of all checks are written in one job
+    (each row as JSON text next to its check), and the summary is counted from
+    that table, so the relations are scanned once.  Failures are reported,
+    never raised.
     """
     checks = qa.standard_checks(relations)
-    summary = qa.summarize(checks)
     if store is None:
-        return summary
-    written = store.replace(summary, "quality_summary")
-    failed = {(r["relation"], r["column_name"], r["test"]) for r in written.where(~F.col("passed")).collect()}
-    for check in checks:
-        if (check.relation, check.column_name, check.test) in failed:
-            store.replace(check.violations, f"quality_violations/{check.name}")
-    return written
+        return qa.summarize(checks)
+    violations = store.replace(qa.violation_rows(checks), "quality_violations")
+    return store.replace(qa.summarize_from(violations, checks), "quality_summary")
 
 
 def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
