@@ -72,3 +72,20 @@ def test_merge_twice_changes_nothing_and_retract_equals_full_rebuild(spark, sf00
     once = rows_of(batch.merge_into_store(store, build.staged_trades, retract=True, initial=initial))
     twice = rows_of(batch.merge_into_store(store, build.staged_trades, retract=True))
     assert once == twice == rows_of(build.confirmed)
+
+
+def test_percentile_limits_are_observed_closings_within_rank_tolerance(spark, sf001):
+    limits = {r.currency: r for r in batch.percentile_limits(spark, sf001).collect()}
+    positions = batch.computed_positions(spark, sf001).where(F.col("closing_position_usd").isNotNull())
+    closings: dict[str, list[float]] = {}
+    for r in positions.select("currency", "closing_position_usd").collect():
+        closings.setdefault(r.currency, []).append(float(r.closing_position_usd))
+    assert set(limits) == set(closings)
+    for currency, values in closings.items():
+        n = len(values)
+        row = limits[currency]
+        assert row.observations == n
+        for q, v in ((0.05, row.short_limit), (0.95, row.long_limit)):
+            assert v in values
+            at_or_below = sum(1 for x in values if x <= v)
+            assert abs(at_or_below - q * n) <= 0.01 * n + 1
