@@ -101,8 +101,8 @@ def _plan(prints: DataFrame, max_distance: int) -> list[tuple[int, int]]:
     sums = prints.select("print").mapInPandas(together, "bit int, both array<double>")
     places = [F.sum(F.col("both")[i]).alias(str(i)) for i in range(BITS)]
     rows = sums.groupBy("bit").agg(*places).orderBy("bit").toPandas()
-    n = max(1, prints.count())
-    if rows.empty:
+    n = prints.count()
+    if not n:
         return []
     both = rows.drop(columns="bit").to_numpy() / n
     share = np.diag(both)
