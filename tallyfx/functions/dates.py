@@ -24,8 +24,8 @@ def _fail_if_unreadable(text: Column, parsed: Column, what: str) -> Column:
 
 
 def parse_date(text: Column, strict: bool = False) -> Column:
-    """ISO date text to ``date``; impossible or empty text gives NULL, or fails when strict."""
-    parsed = text.try_cast("date")
+    """ISO date text (``YYYY-MM-DD``) to ``date``; impossible, partial or other text gives NULL, or fails when strict."""
+    parsed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
     return _fail_if_unreadable(text, parsed, "date") if strict else parsed
 
 

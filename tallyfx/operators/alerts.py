@@ -76,14 +76,16 @@ def last_trades_per_breach(breaches: DataFrame, confirmed: DataFrame, k: int = R
     """For each breach, the currency's ``k`` most recent confirmed trades on or before its date.
 
     Most recent means trade_date, then ingested_at, then trade_ref, all
-    descending.  The ``row_number() <= k`` filter lets Spark keep only the top
-    ``k`` per key in each task before the shuffle, so a currency holding a
-    large share of all trades never reaches one task whole.
+    descending.  Trades are first cut to the top ``k`` per currency and day, which
+    each task does before its shuffle, so a currency holding a large share of
+    all trades reaches the join as a few rows per day.
     """
     keys = breaches.select("currency", "snapshot_date")
     trades = confirmed.where(F.col("trade_date").isNotNull()).select(
         "currency", "trade_ref", "trade_date", "side", "usd_equivalent", "ingested_at"
     )
+    day = Window.partitionBy("currency", "trade_date").orderBy(F.col("ingested_at").desc(), F.col("trade_ref").desc())
+    trades = trades.withColumn("place", F.row_number().over(day)).where(F.col("place") <= k).drop("place")
     candidates = keys.join(trades, "currency", "inner").where(F.col("trade_date") <= F.col("snapshot_date"))
     w = Window.partitionBy("currency", "snapshot_date").orderBy(
         F.col("trade_date").desc(), F.col("ingested_at").desc(), F.col("trade_ref").desc()

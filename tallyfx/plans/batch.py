@@ -237,8 +237,8 @@ def _all_candidates(build: BatchBuild, as_of: str) -> DataFrame:
 def alert_run(spark: SparkSession, source_dir: str, store: TableStore, now: str = RUN_CLOCK) -> DataFrame:
     """One alerting run on clock ``now`` against the cooldown state and log kept in ``store``.
 
-    Steps, each safe to retry on the same clock: compute the fired alerts and
-    publish them as the delivery outbox; append to the alert log the fired
+    Steps, each safe to retry on the same clock: compute the fired alerts;
+    add those not yet in the delivery outbox, which only grows; append to the alert log the fired
     alerts whose key is not logged yet; publish the new cooldown state.
     Recording never waits on delivery.  A rerun on the same clock finds every
     fired key in cooldown and fires nothing.
@@ -247,11 +247,15 @@ def alert_run(spark: SparkSession, source_dir: str, store: TableStore, now: str
     build = BatchBuild(spark, source_dir)
     state = store.read("alert_state")
     fired = al.fire(_all_candidates(build, al.as_of_date(now)), state, now)
-    outbox = store.replace(fired, "alert_outbox")
-    new_rows = store.replace(al.append_alert_events(store.read_log("alert_events"), outbox), "alert_log_pending")
+    fired = store.replace(fired, "fired_alerts")
+    delivered = store.read_log("alert_outbox")
+    keys = ["triggered_at", "alert_type", "currency"]
+    unsent = fired if delivered is None else fired.join(delivered.select(*keys), keys, "left_anti")
+    store.append(store.replace(unsent.select(*fired.columns), "outbox_pending"), "alert_outbox")
+    new_rows = store.replace(al.append_alert_events(store.read_log("alert_events"), fired), "alert_log_pending")
     store.append(new_rows, "alert_events")
-    store.replace(al.update_cooldown_state(state, outbox, now), "alert_state")
-    return outbox
+    store.replace(al.update_cooldown_state(state, fired, now), "alert_state")
+    return fired
 
 
 def _seed_alert_tables(spark: SparkSession, source_dir: str, store: TableStore) -> None:
@@ -263,7 +267,7 @@ def _seed_alert_tables(spark: SparkSession, source_dir: str, store: TableStore)
 
 
 def run_alerts(spark: SparkSession, source_dir: str, now: str = RUN_CLOCK) -> DataFrame:
-    """The alerts fired by one run on ``now``: the delivery outbox."""
+    """The alerts fired by one run on ``now``, as added to the delivery outbox."""
     return alert_run(spark, source_dir, TableStore.fresh(spark, "alerts"), now)
 
 
@@ -309,8 +313,8 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns of the raw sources that are missing, undocumented or of another type."""
-    found = {name: spark.read.parquet(source_path(source_dir, name)).schema for name in RAW_TABLES}
+    """Columns of the raw sources, in any of their files, that are missing, undocumented or of another type."""
+    found = {name: spark.read.option("mergeSchema", True).parquet(source_path(source_dir, name)).schema for name in RAW_TABLES}
     documented = {name: SOURCE_SCHEMAS[name] for name in RAW_TABLES}
     return qa.schema_drift(spark, found, documented)
 

@@ -10,7 +10,7 @@ from tallyfx.plans import batch
 from tallyfx.plans.build import BatchBuild
 from tallyfx.sources.store import TableStore
 
-from conftest import rows_of
+from comparing import rows_of
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
 

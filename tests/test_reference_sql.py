@@ -8,7 +8,7 @@ from tallyfx.plans import batch
 from tallyfx.plans import reference_sql as ref
 from tallyfx.plans import streams
 
-from conftest import assert_matches_sql
+from comparing import assert_matches_sql
 
 CASES = {
     "stage_trades": (batch.stage_trades, ref.STAGE_TRADES_SQL),

@@ -19,7 +19,7 @@ from tallyfx.sources.store import TableStore
 from tallyfx.sources.tables import read_source
 from tallyfx.streaming import jobs
 
-from conftest import rows_of
+from comparing import rows_of
 
 
 def split_into_files(source_dir: str, name: str, parts: int, sort_by: str | None, reverse: bool = False) -> str:
