@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 UNKNOWN = "und"
 HIDDEN = 12
 WINDOW_BYTES = 64
-WINDOWS_AT_ONCE = 4096
-TRAIN_STEPS = 500
+WINDOWS_AT_ONCE = 2048
+TRAIN_STEPS = 300
 TRAIN_WINDOWS = 192
 TEXTS_PER_LANGUAGE = 1500
 LEARNING_RATE = 0.02
@@ -25,55 +25,69 @@ Weights = dict[str, np.ndarray]
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """Logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    p = np.exp(x - x.max(axis=1, keepdims=True))
+    return p / p.sum(axis=1, keepdims=True)
 
 
 def _run(codes: np.ndarray, w: Weights, side: str, keep: bool = False) -> tuple[np.ndarray, list]:
-    """Hidden states (time, window, unit) of one direction; ``keep`` also returns what backpropagation needs."""
+    """Hidden states (time, unit, window) of one direction; ``keep`` also returns what backpropagation needs."""
     table, gates, new = w[f"in_{side}"], w[f"gates_{side}"], w[f"new_{side}"]
-    h = np.zeros((codes.shape[1], HIDDEN), np.float32)
-    states, steps = np.empty((*codes.shape, HIDDEN), np.float32), []
+    h = np.zeros((HIDDEN, codes.shape[1]), np.float32)
+    states, steps = np.empty((len(codes), *h.shape), np.float32), []
     for t in range(len(codes)) if side == "ahead" else range(len(codes) - 1, -1, -1):
-        x = table[codes[t]]
-        both = _squash(x[:, : 2 * HIDDEN] + h @ gates)
-        update, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-        fresh = np.tanh(x[:, 2 * HIDDEN :] + (reset * h) @ new)
+        x = table.take(codes[t], axis=1, mode="clip")  # a byte is always in range; checking for it takes half the time
+        both, fresh = x[: 2 * HIDDEN], x[2 * HIDDEN :]
+        both += gates @ h
+        update, reset = _squash(both)[:HIDDEN], both[HIDDEN:]
+        fresh += new @ (reset * h)
+        np.tanh(fresh, out=fresh)
         if keep:
             steps.append((t, h, update, reset, fresh))
-        h = h + update * (fresh - h)
-        states[t] = h
+        change = np.subtract(fresh, h, out=states[t])
+        change *= update
+        change += h
+        h = states[t]
     return states, steps
 
 
 def _labels(codes: np.ndarray, w: Weights) -> np.ndarray:
-    """Probability of each language at every position: (time, window, language)."""
-    logits = _run(codes, w, "ahead")[0] @ w["out_ahead"] + _run(codes, w, "back")[0] @ w["out_back"] + w["bias"]
-    p = np.exp(logits - logits.max(axis=2, keepdims=True))
-    return p / p.sum(axis=2, keepdims=True)
+    """Probability of each language at every position: (time, language, window)."""
+    codes = codes.astype(np.intp)
+    return _softmax(w["out_ahead"] @ _run(codes, w, "ahead")[0] + w["out_back"] @ _run(codes, w, "back")[0] + w["bias"])
 
 
 def _gradients(codes: np.ndarray, target: np.ndarray, w: Weights) -> Weights:
     """Gradient of the mean cross-entropy over all positions, by backpropagation through time."""
+    codes = codes.astype(np.intp)
     runs = {side: _run(codes, w, side, keep=True) for side in ("ahead", "back")}
-    logits = sum(runs[s][0] @ w[f"out_{s}"] for s in runs) + w["bias"]
-    error = np.exp(logits - logits.max(axis=2, keepdims=True))
-    error /= error.sum(axis=2, keepdims=True)
-    error[:, np.arange(codes.shape[1]), target] -= 1
+    error = _softmax(sum(w[f"out_{s}"] @ runs[s][0] for s in runs) + w["bias"])
+    error[:, target, np.arange(codes.shape[1])] -= 1
     error /= codes.size
-    found = {"bias": error.sum(axis=(0, 1))}
+    found = {"bias": error.sum(axis=(0, 2))[:, None]}
     for side, (states, steps) in runs.items():
-        found[f"out_{side}"] = np.einsum("tbh,tbk->hk", states, error, optimize=True)
-        table, gates, new = (np.zeros_like(w[f"{name}_{side}"]) for name in ("in", "gates", "new"))
-        from_labels, back = error @ w[f"out_{side}"].T, np.zeros((codes.shape[1], HIDDEN), np.float32)
+        found[f"out_{side}"] = np.tensordot(error, states, axes=([0, 2], [0, 2]))
+        gates, new = (np.zeros_like(w[f"{name}_{side}"]) for name in ("gates", "new"))
+        from_labels, back = w[f"out_{side}"].T @ error, np.zeros(states.shape[1:], np.float32)
+        inputs = np.empty((3 * HIDDEN, *codes.shape), np.float32)
         for t, h, update, reset, fresh in reversed(steps):
             back = back + from_labels[t]
             d_fresh = back * update * (1 - fresh**2)
-            d_held = d_fresh @ w[f"new_{side}"].T
-            d_both = np.concatenate([back * (fresh - h) * update * (1 - update), d_held * h * reset * (1 - reset)], axis=1)
-            new += (reset * h).T @ d_fresh
-            gates += h.T @ d_both
-            np.add.at(table, codes[t], np.concatenate([d_both, d_fresh], axis=1))
-            back = back * (1 - update) + d_held * reset + d_both @ w[f"gates_{side}"].T
+            d_held = w[f"new_{side}"].T @ d_fresh
+            d_both = np.concatenate([back * (fresh - h) * update * (1 - update), d_held * h * reset * (1 - reset)])
+            new += d_fresh @ (reset * h).T
+            gates += d_both @ h.T
+            inputs[: 2 * HIDDEN, t], inputs[2 * HIDDEN :, t] = d_both, d_fresh
+            back = back * (1 - update) + d_held * reset + w[f"gates_{side}"].T @ d_both
+        table = np.stack([np.bincount(codes.ravel(), unit.ravel(), 256) for unit in inputs])
         found |= {f"in_{side}": table, f"gates_{side}": gates, f"new_{side}": new}
     return found
 
@@ -99,7 +113,7 @@ class LanguageModel:
         def label() -> None:
             codes = np.concatenate([windows for _, windows in waiting])
             owners = np.repeat([i for i, _ in waiting], [len(windows) for _, windows in waiting])
-            p = _labels(np.ascontiguousarray(codes.T), self.weights).sum(axis=0)
+            p = _labels(np.ascontiguousarray(codes.T), self.weights).sum(axis=0).T
             np.add.at(pooled, owners, p)
             waiting.clear()
 
@@ -129,9 +143,9 @@ def train(texts: list[str], languages: list[str], steps: int = TRAIN_STEPS) -> L
         return LanguageModel([], {})
     rng, k = np.random.default_rng(7), len(names)
     draw = lambda *shape: rng.normal(0, 0.2, shape).astype(np.float32)
-    w: Weights = {"bias": np.zeros(k, np.float32)}
+    w: Weights = {"bias": np.zeros((k, 1), np.float32)}
     for side in ("ahead", "back"):
-        w |= {f"in_{side}": draw(256, 3 * HIDDEN), f"gates_{side}": draw(HIDDEN, 2 * HIDDEN), f"new_{side}": draw(HIDDEN, HIDDEN), f"out_{side}": draw(HIDDEN, k)}
+        w |= {f"in_{side}": draw(3 * HIDDEN, 256), f"gates_{side}": draw(2 * HIDDEN, HIDDEN), f"new_{side}": draw(HIDDEN, HIDDEN), f"out_{side}": draw(k, HIDDEN)}
     data = [np.concatenate(pools[n]) for n in names]
     mean, square = ({name: np.zeros_like(x) for name, x in w.items()} for _ in range(2))
     for step in range(1, steps + 1 if k > 1 else 1):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import random
 from collections import Counter
 
@@ -12,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfx.llm import html_text, language, likelihood, lines, neighbours, packing, quality, simhash, subwords, toxicity
+from tallyfx.llm.queries import vocabulary_file
 
 ODD_TEXTS = [None, "", " \n\t", "word", "naïve ▁ café\n\n  𝔘nicode  ", "a" * 5000, "same text twice here", "same text twice here"]
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+VOCABULARY = vocabulary_file()
 
 
 def made_up_texts(n: int, seed: int = 1) -> list[str]:
