@@ -142,49 +142,20 @@ def lost_trade_flows(flows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return flows.join(keys, ["trade_date", "currency"], "left_anti")
 
 
-# Fixed-date public holidays observed by each currency's country (month, day, name).
-# Movable feasts (Easter, Eid and the like) depend on lunar or church calendars and
-# belong in a dated holiday table supplied by the caller.
-FIXED_HOLIDAYS: dict[str, list[tuple[int, int, str]]] = {
-    "BWP": [(1, 1, "New Year"), (5, 1, "Labour Day"), (7, 1, "Sir Seretse Khama Day"), (9, 30, "Botswana Day"), (12, 25, "Christmas"), (12, 26, "Family Day")],
-    "EGP": [(1, 7, "Coptic Christmas"), (1, 25, "Revolution Day"), (4, 25, "Sinai Liberation Day"), (5, 1, "Labour Day"), (7, 23, "Revolution Day"), (10, 6, "Armed Forces Day")],
-    "ETB": [(1, 7, "Christmas"), (1, 19, "Epiphany"), (3, 2, "Adwa Victory Day"), (5, 1, "Labour Day"), (5, 28, "Derg Downfall Day"), (9, 11, "New Year")],
-    "GHS": [(1, 1, "New Year"), (3, 6, "Independence Day"), (5, 1, "May Day"), (7, 1, "Republic Day"), (12, 25, "Christmas"), (12, 26, "Boxing Day")],
-    "KES": [(1, 1, "New Year"), (5, 1, "Labour Day"), (6, 1, "Madaraka Day"), (10, 20, "Mashujaa Day"), (12, 12, "Jamhuri Day"), (12, 25, "Christmas"), (12, 26, "Boxing Day")],
-    "MAD": [(1, 1, "New Year"), (1, 11, "Independence Manifesto Day"), (5, 1, "Labour Day"), (7, 30, "Throne Day"), (11, 6, "Green March"), (11, 18, "Independence Day")],
-    "MWK": [(1, 1, "New Year"), (1, 15, "John Chilembwe Day"), (3, 3, "Martyrs' Day"), (5, 1, "Labour Day"), (7, 6, "Independence Day"), (12, 25, "Christmas")],
-    "MZN": [(1, 1, "New Year"), (2, 3, "Heroes' Day"), (4, 7, "Women's Day"), (5, 1, "Workers' Day"), (6, 25, "Independence Day"), (9, 25, "Armed Forces Day")],
-    "NGN": [(1, 1, "New Year"), (5, 1, "Workers' Day"), (6, 12, "Democracy Day"), (10, 1, "Independence Day"), (12, 25, "Christmas"), (12, 26, "Boxing Day")],
-    "RWF": [(1, 1, "New Year"), (2, 1, "Heroes' Day"), (4, 7, "Genocide Memorial Day"), (5, 1, "Labour Day"), (7, 1, "Independence Day"), (7, 4, "Liberation Day"), (12, 25, "Christmas")],
-    "TZS": [(1, 1, "New Year"), (1, 12, "Zanzibar Revolution Day"), (4, 26, "Union Day"), (5, 1, "Workers' Day"), (12, 9, "Independence Day"), (12, 25, "Christmas")],
-    "UGX": [(1, 1, "New Year"), (1, 26, "Liberation Day"), (5, 1, "Labour Day"), (6, 3, "Martyrs' Day"), (10, 9, "Independence Day"), (12, 25, "Christmas")],
-    "XAF": [(1, 1, "New Year"), (2, 11, "Youth Day"), (5, 1, "Labour Day"), (5, 20, "National Day"), (8, 15, "Assumption"), (12, 25, "Christmas")],
-    "XOF": [(1, 1, "New Year"), (4, 4, "Independence Day"), (5, 1, "Labour Day"), (8, 15, "Assumption"), (11, 1, "All Saints' Day"), (12, 25, "Christmas")],
-    "ZAR": [(1, 1, "New Year"), (3, 21, "Human Rights Day"), (4, 27, "Freedom Day"), (5, 1, "Workers' Day"), (6, 16, "Youth Day"), (8, 9, "Women's Day"), (9, 24, "Heritage Day"), (12, 16, "Day of Reconciliation"), (12, 25, "Christmas"), (12, 26, "Day of Goodwill")],
-    "ZMW": [(1, 1, "New Year"), (3, 8, "Women's Day"), (5, 1, "Labour Day"), (5, 25, "Africa Day"), (10, 24, "Independence Day"), (12, 25, "Christmas")],
-}
-
-
-def holiday_table(spark, holidays: dict[str, list[tuple[int, int, str]]] | None = None) -> DataFrame:
-    """The fixed-date holiday rules as a small DataFrame (currency, month, day, holiday)."""
-    rules = FIXED_HOLIDAYS if holidays is None else holidays
-    rows = [(ccy, m, d, name) for ccy, days in rules.items() for m, d, name in days]
-    return spark.createDataFrame(rows, "currency string, month int, day int, holiday string")
-
-
 def holiday_calendar(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Recompute each calendar day's trading flag: a weekday that is no public holiday of its currency.
 
-    The rules hold a few rows per currency; Spark broadcasts them when their
-    measured size is under its broadcast threshold and shuffles otherwise.
+    A day is a holiday if any country with the currency has one.  ``holiday`` is the day's
+    holiday name, the first by alphabet where several meet, or "Public holiday" where none is known.
     """
-    marked = days.withColumn("month", F.month("snapshot_date")).withColumn("day", F.dayofmonth("snapshot_date"))
-    rules = holidays.groupBy("currency", "month", "day").agg(F.min("holiday").alias("holiday"))
-    joined = marked.join(rules, ["currency", "month", "day"], "left")
+    named = F.coalesce(F.min("holiday_name"), F.lit("Public holiday")).alias("holiday")
+    dated = holidays.groupBy("currency", F.col("holiday_date").alias("snapshot_date")).agg(named)
     weekday = ~F.dayofweek("snapshot_date").isin(1, 7)
-    return joined.withColumn("official_trading_day", F.col("is_trading_day")).withColumn(
-        "is_trading_day", weekday & F.col("holiday").isNull()
-    ).drop("month", "day")
+    return (
+        days.withColumnRenamed("is_trading_day", "official_trading_day")
+        .join(dated, ["currency", "snapshot_date"], "left")
+        .withColumn("is_trading_day", weekday & F.col("holiday").isNull())
+    )
 
 
 def holiday_calendar_positions(

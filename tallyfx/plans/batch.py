@@ -506,6 +506,24 @@ def eod_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return lg.eod_snapshots(LedgerBuild(spark, source_dir).entries, LEDGER_FIRST_DAY, LEDGER_LAST_DAY)
 
 
+def freeze_closed_days(spark: SparkSession, source_dir: str, store: TableStore, last_closed_day: str) -> DataFrame:
+    """Append the end-of-day positions of closed days that ``store``'s record lacks; returns the record.
+
+    The record starts as the source's eod_positions.  Written days are never touched, so a
+    retry adds nothing and days that a failed run left out are caught up.
+    """
+    if store.read_log("eod_positions") is None:
+        store.append(read_source(spark, source_dir, "eod_positions"), "eod_positions")
+    closed = lg.eod_snapshots(LedgerBuild(spark, source_dir).entries, LEDGER_FIRST_DAY, last_closed_day)
+    store.append(lg.unfrozen_days(closed, store.read_log("eod_positions")), "eod_positions")
+    return store.read_log("eod_positions")
+
+
+def eod_freeze_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The official end-of-day record after the daily run."""
+    return freeze_closed_days(spark, source_dir, TableStore.fresh(spark, "eod"), LEDGER_LAST_DAY)
+
+
 def reconcile_live_to_eod(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live minus the last frozen end-of-day position, against the entries after its cutoff."""
     entries = LedgerBuild(spark, source_dir).entries
@@ -556,13 +574,13 @@ def computed_positions_as_known(spark: SparkSession, source_dir: str, known_at:
 
 
 def holiday_calendar_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Positions on a calendar of weekdays minus each country's fixed-date public holidays."""
+    """Positions on a calendar of weekdays minus each country's public holidays."""
     build = BatchBuild(spark, source_dir)
-    return pos.holiday_calendar_positions(build.staged_snapshots, build.flows, pos.holiday_table(spark))
+    return pos.holiday_calendar_positions(build.staged_snapshots, build.flows, read_source(spark, source_dir, "public_holidays"))
 
 
 def holiday_stale_position_streaks(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Stale-position runs in business days of the holiday calendar."""
     build = BatchBuild(spark, source_dir)
-    positions = pos.holiday_calendar_positions(build.staged_snapshots, build.flows, pos.holiday_table(spark))
+    positions = pos.holiday_calendar_positions(build.staged_snapshots, build.flows, read_source(spark, source_dir, "public_holidays"))
     return al.stale_position_streaks(positions, as_of, business_days=True)

@@ -569,6 +569,12 @@ eod AS (
 
 EOD_SNAPSHOTS_SQL = _with(*_LEDGER, EOD) + "SELECT * FROM eod"
 
+EOD_FREEZE_DAILY_SQL = _with(*_LEDGER, EOD) + """
+SELECT eod_date, currency, eod_position_usd FROM eod_positions
+UNION ALL
+SELECT eod_date, currency, eod_position_usd FROM eod
+WHERE eod_date NOT IN (SELECT eod_date FROM eod_positions)"""
+
 RECONCILE_LIVE_TO_EOD_SQL = _with(*_LEDGER, EOD) + """,
 live AS (SELECT currency, sum(signed_usd) AS live FROM entries GROUP BY currency),
 frozen AS (SELECT currency, eod_position_usd AS eod FROM eod WHERE eod_date = DATE '2024-12-31'),

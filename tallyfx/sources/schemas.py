@@ -90,7 +90,24 @@ ALERT_EVENTS = _schema(
     ("payload", _S),
 )
 
+# Dated public holidays; a currency used in two countries has the holidays of both.
+PUBLIC_HOLIDAYS = _schema(
+    ("country", _S),
+    ("currency", _S),
+    ("holiday_date", DateType()),
+    ("holiday_name", _S),
+)
+
+# The official record of end-of-day positions.
+EOD_POSITIONS = _schema(
+    ("eod_date", DateType()),
+    ("currency", _S),
+    ("eod_position_usd", _MONEY),
+)
+
 SOURCE_SCHEMAS: dict[str, StructType] = {
+    "public_holidays": PUBLIC_HOLIDAYS,
+    "eod_positions": EOD_POSITIONS,
     "trade_blotter": RAW_TRADE_BLOTTER,
     "daily_nop_snapshot": RAW_DAILY_NOP_SNAPSHOT,
     "ledger_messages": LEDGER_MESSAGES,

@@ -13,6 +13,8 @@ SOURCE_TABLES = [
     "alert_candidates",
     "alert_state",
     "alert_events",
+    "public_holidays",
+    "eod_positions",
 ]
 
 

@@ -8,6 +8,7 @@ from comparing import rows_of
 from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import parse_date
+from tallyfx.operators.positions import holiday_calendar
 from tallyfx.plans import batch
 from tallyfx.sources.store import TableStore
 
@@ -33,3 +34,20 @@ def test_only_full_iso_dates_are_dates(spark):
     texts = ["2024-01-05", "2024", "2024-01-05 junk", "2024-02-30", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_date(F.col("text"))).collect()
     assert [r[0] for r in rows] == [dt.date(2024, 1, 5)] + [None] * 5
+
+
+def test_frozen_days_stay_and_a_second_run_adds_none(spark, sf0001):
+    store = TableStore.fresh(spark, "freeze")
+    before = rows_of(batch.freeze_closed_days(spark, sf0001, store, "2024-12-30"))
+    after = rows_of(batch.freeze_closed_days(spark, sf0001, store, "2024-12-31"))
+    added = [r for r in after if r not in set(before)]
+    assert len(after) == len(before) + len(added) and {str(r[0]) for r in added} == {"2024-12-31"}
+    assert rows_of(batch.freeze_closed_days(spark, sf0001, store, "2024-12-31")) == after
+
+
+def test_a_dated_holiday_is_no_trading_day(spark):
+    days = spark.sql("SELECT c AS currency, DATE '2023-12-25' AS snapshot_date, true AS is_trading_day FROM VALUES ('MZN'), ('ZMW'), ('XOF') AS t(c)")
+    rows = [("MZ", "MZN", "Family Day"), ("ZM", "ZMW", None), ("ZM", "ZMW", None)]
+    holidays = spark.createDataFrame(rows, "country string, currency string, holiday_name string").withColumn("holiday_date", F.to_date(F.lit("2023-12-25")))
+    found = {r["currency"]: (r["is_trading_day"], r["holiday"]) for r in holiday_calendar(days, holidays).collect()}
+    assert found == {"MZN": (False, "Family Day"), "ZMW": (False, "Public holiday"), "XOF": (True, None)}

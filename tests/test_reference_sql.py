@@ -81,6 +81,7 @@ LEDGER = {
     "live_positions": (batch.live_positions, ref.LIVE_POSITIONS_SQL),
     "positions_as_known": (batch.positions_as_known, ref.POSITIONS_AS_KNOWN_SQL),
     "eod_snapshots": (batch.eod_snapshots, ref.EOD_SNAPSHOTS_SQL),
+    "eod_freeze_daily": (batch.eod_freeze_daily, ref.EOD_FREEZE_DAILY_SQL),
     "reconcile_live_to_eod": (batch.reconcile_live_to_eod, ref.RECONCILE_LIVE_TO_EOD_SQL),
     "ingest_lag": (batch.ingest_lag, ref.INGEST_LAG_SQL),
     "blotter_signed_entries": (batch.blotter_signed_entries, ref.BLOTTER_SIGNED_ENTRIES_SQL),
