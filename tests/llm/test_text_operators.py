@@ -140,11 +140,11 @@ def test_language_model_learns_and_handles_odd_rows(spark):
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
-    shapes = {"bias": (2,)} | {f"{n}_{s}": z for s in ("ahead", "back") for n, z in
-              {"in": (256, 36), "gates": (12, 24), "new": (12, 12), "out": (12, 2)}.items()}
+    shapes = {"bias": (2, 1)} | {f"{n}_{s}": z for s in ("ahead", "back") for n, z in
+              {"in": (36, 256), "gates": (24, 12), "new": (12, 12), "out": (2, 12)}.items()}
     w = {n: rng.normal(0, 0.5, z) for n, z in shapes.items()}
     codes, target = rng.integers(0, 5, (6, 4)), np.array([0, 1, 0, 1])
-    loss = lambda: -np.log(language._labels(codes, w)[:, np.arange(4), target]).mean()
+    loss = lambda: -np.log(language._labels(codes, w)[:, target, np.arange(4)]).mean()
     for name, gradient in language._gradients(codes, target, w).items():
         place = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         w[name][place] += 1e-2
