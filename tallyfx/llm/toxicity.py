@@ -1,11 +1,13 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-One model is learnt from toxic texts and one from ordinary texts.  A word seen
-too rarely backs off to the words that share its first letters, and from there
-to counts that both models share, so an expression that neither class knows
-well moves no score.  The two log-likelihoods are compared per word over short
-windows of equal length and the most toxic window decides: averaged over a
-whole text, one insult among thousands of words would vanish.
+One model is learnt from toxic texts and one from ordinary texts.  A pair of words
+backs off to the pair's count in both classes and its second word's in each, a word seen
+too rarely to the words that share its first letters, and from there to counts that both
+models share, so an expression that neither
+class knows well moves no score.  The two likelihoods are compared over windows of equal
+length, because one insult among thousands of words would vanish in the whole text.  A
+text's evidence is the mean of its windows' likelihood ratios: more windows give chance
+more places to find something, and the mean takes just that away.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-WINDOW_WORDS = 1
+WINDOW_WORDS = 3
 DISCOUNT = 0.75
 STEM_BYTES = 4
 SHRINKAGE = 1e-3
@@ -31,43 +33,72 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(_TO_SPACE).split()
 
 
-class _Ratios(dict):
-    """Log-likelihood ratio by word; an unknown word has that of its stem, an unknown stem none."""
-
-    def __init__(self, by_word: dict[bytes, float], by_stem: dict[bytes, float]):
-        super().__init__(by_word)
-        self.by_stem = by_stem
-
-    def __missing__(self, word: bytes) -> float:
-        return self.by_stem.get(word[:STEM_BYTES], 0.0)
-
-
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios (toxic over ordinary) of words and stems, and the curve to a score."""
+    """Log-likelihood ratios (toxic over ordinary) of words, stems and word pairs, and the curve to a score.
+
+    ``ids`` numbers the words that pairs are made of, from 1; ``pairs`` holds their sorted codes.
+    """
 
     by_word: dict[bytes, float]
     by_stem: dict[bytes, float]
+    ids: dict[bytes, int]
+    pairs: np.ndarray
+    by_pair: np.ndarray
     slope: float
     offset: float
 
-    def window_ratios(self, texts: list[str | None]) -> np.ndarray:
-        """Per text, the highest log-likelihood ratio per word over its windows of WINDOW_WORDS words.
+    def _word_ratio(self, word: bytes) -> float:
+        found = self.by_word.get(word)
+        return self.by_stem.get(word[:STEM_BYTES], 0.0) if found is None else found
+
+    def evidence(self, texts: list[str | None]) -> np.ndarray:
+        """Per text, the log of the mean likelihood ratio over its windows of WINDOW_WORDS words.
 
-        A shorter text is filled up with neutral words; a text without words has 0.
+        A shorter text is one window; a text without words has 0.
         """
         if not texts:
             return np.zeros(0)
-        neutral = [b""] * WINDOW_WORDS
-        tokens = [neutral + words(t) for t in texts]
+        # Neutral words before each text fill up its first window and part it from the text before.
+        tokens = [[b""] * WINDOW_WORDS + words(t) for t in texts]
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        ratio = np.fromiter(map(_Ratios(self.by_word, self.by_stem).__getitem__, chain.from_iterable(tokens)), float, int(lengths.sum()))
-        total = np.concatenate([np.zeros(WINDOW_WORDS), np.cumsum(ratio)])
-        windows = (total[WINDOW_WORDS:] - total[:-WINDOW_WORDS]) / WINDOW_WORDS  # each ends at its word
-        return np.maximum.reduceat(windows, np.cumsum(lengths) - lengths)
+        kinds: dict[bytes, int] = {}
+        place = np.fromiter((kinds.setdefault(w, len(kinds)) for w in chain.from_iterable(tokens)), np.int64, int(lengths.sum()))
+        ratio = np.fromiter(map(self._word_ratio, kinds), float, len(kinds))[place]
+        if len(self.pairs):
+            code = _pair_codes(np.fromiter((self.ids.get(w, 0) for w in kinds), np.int64, len(kinds))[place])
+            at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
+            ratio[1:] = np.where(self.pairs[at] == code, self.by_pair[at], ratio[1:])
+        ends = np.cumsum(lengths)
+        ratio -= np.repeat(self._language_ratios(ratio, place != 0, lengths), lengths)
+        ratio[place == 0] = 0.0
+        order = np.argsort(place, kind="stable")
+        again = (place[order[1:]] == place[order[:-1]]) & (np.diff(order) < WINDOW_WORDS)
+        ratio[order[1:][again]] = 0.0  # a word repeated at once is no new evidence
+        total = np.concatenate([[0.0], np.cumsum(ratio)])
+        first = np.minimum(ends - lengths + 2 * WINDOW_WORDS, ends)  # where the first full window ends, or the text
+        counts = ends - first + 1
+        starts = np.cumsum(counts) - counts
+        end = np.arange(counts.sum()) + np.repeat(first - starts, counts)
+        windows = total[end] - total[end - WINDOW_WORDS]
+        most = np.maximum.reduceat(windows, starts)
+        return most + np.log(np.add.reduceat(np.exp(windows - np.repeat(most, counts)), starts) / counts)
+
+    @staticmethod
+    def _language_ratios(ratio: np.ndarray, is_word: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Median ratio of each text's words where it is below 0: its language or topic is rarer among toxic texts."""
+        order = np.lexsort((ratio, ~is_word, np.repeat(np.arange(len(lengths)), lengths)))
+        found = lengths - WINDOW_WORDS
+        middle = ratio[order[np.cumsum(lengths) - lengths + found // 2]]
+        return np.where(found > 0, np.minimum(middle, 0.0), 0.0)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.window_ratios(texts) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts) + self.offset, -30, 30)))
+
+
+def _pair_codes(ids: np.ndarray) -> np.ndarray:
+    """One number for each pair of neighbours."""
+    return ids[:-1] << 32 | ids[1:]
 
 
 def _distinct_texts(texts: list[str | None]) -> list[int]:
@@ -88,15 +119,16 @@ def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return (np.maximum(counts - DISCOUNT, 0) + np.minimum(counts, DISCOUNT).sum() * lower) / total if total else lower
 
 
-def _ratios(texts: list[str | None], toxic: np.ndarray) -> tuple[dict[bytes, float], dict[bytes, float]]:
-    """Log-likelihood ratios of words and stems; counts are of the texts that hold a word.
+def _ratios(texts: list[str | None], toxic: np.ndarray) -> tuple[dict[bytes, float], dict[bytes, float], dict[bytes, int], np.ndarray, np.ndarray]:
+    """Log-likelihood ratios of words, stems and pairs; counts are of the texts that hold a word or pair.
 
     As Kneser-Ney has it, the lower model counts kinds and not uses: a stem's
     count is how many different words of the class begin with it.
     """
-    ids: dict[bytes, int] = {}
-    in_class = [np.fromiter((ids.setdefault(w, len(ids)) for t, y in zip(texts, toxic) if y == c for w in set(words(t))), np.int64) for c in (0, 1)]
-    counts = np.stack([np.bincount(x, minlength=len(ids)) for x in in_class]).astype(float)
+    ids: dict[bytes, int] = {b"": 0}
+    tokens = [np.array([ids.setdefault(w, len(ids)) for w in words(t)], np.int64) for t in texts]
+    by_class = lambda kinds: [np.concatenate([np.unique(kinds(x)) for x, y in zip(tokens, toxic) if y == c]) for c in (0, 1)]
+    counts = np.stack([np.bincount(x, minlength=len(ids)) for x in by_class(lambda x: x)]).astype(float)
     stems: dict[bytes, int] = {}
     stem = np.fromiter((stems.setdefault(w[:STEM_BYTES], len(stems)) for w in ids), np.int64, len(ids))
     kinds = np.bincount(stem, minlength=len(stems)).astype(float)
@@ -104,7 +136,26 @@ def _ratios(texts: list[str | None], toxic: np.ndarray) -> tuple[dict[bytes, flo
     word_p = [_smoothed(n, p[stem] / kinds[stem]) for n, p in zip(counts, stem_p)]
     known = counts.sum(axis=0) > 1
     by_word = np.log(word_p[1] / word_p[0])
-    return {w: float(by_word[i]) for w, i in ids.items() if known[i]}, dict(zip(stems, np.log(stem_p[1] / stem_p[0]).tolist()))
+    in_class = by_class(_pair_codes)
+    pairs, uses = np.unique(np.concatenate(in_class), return_counts=True)
+    before, after = pairs >> 32, pairs & 0xFFFFFFFF
+    shared = uses / np.bincount(before, uses, len(ids))[before]
+    word_share = counts.sum(axis=1) @ np.stack(word_p) / counts.sum()
+    pair_p = []
+    for codes, p in zip(in_class, word_p):
+        lower = shared * (p / word_share)[after]
+        n = np.bincount(np.searchsorted(pairs, codes), minlength=len(pairs)).astype(float)
+        total = np.bincount(before, n, len(ids))[before]
+        spared = np.bincount(before, np.minimum(n, DISCOUNT), len(ids))[before]
+        pair_p.append(np.where(total > 0, (np.maximum(n - DISCOUNT, 0) + spared * lower) / np.maximum(total, 1), lower))
+    often = uses > 1
+    return (
+        {w: float(by_word[i]) for w, i in ids.items() if known[i]},
+        dict(zip(stems, np.log(stem_p[1] / stem_p[0]).tolist())),
+        {w: i for w, i in ids.items() if known[i]},
+        pairs[often],
+        np.log(pair_p[1] / pair_p[0])[often],
+    )
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -133,7 +184,7 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     kept = _distinct_texts(texts)
     texts, y = [texts[i] for i in kept], np.array([int(toxic[i]) for i in kept], np.int64)
     if len(set(y.tolist())) < 2:
-        return ToxicityModel({}, {}, 0.0, 30.0 if y.any() else -30.0)
+        return ToxicityModel({}, {}, {}, np.zeros(0, np.int64), np.zeros(0), 0.0, 30.0 if y.any() else -30.0)
     fits = np.zeros(len(y), bool)
     for c in (0, 1):
         fits[np.flatnonzero(y == c)[3::4]] = True
@@ -141,7 +192,7 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     if len(set(y[fits].tolist())) < 2:
         fits[:] = counts[:] = True
     part = ToxicityModel(*_ratios([t for t, k in zip(texts, counts) if k], y[counts]), 1.0, 0.0)
-    slope, offset = _fit_curve(part.window_ratios([t for t, k in zip(texts, fits) if k]), y[fits])
+    slope, offset = _fit_curve(part.evidence([t for t, k in zip(texts, fits) if k]), y[fits])
     return ToxicityModel(*_ratios(texts, y), slope, offset)
 
 

@@ -165,6 +165,19 @@ def test_toxic_texts_score_higher(spark):
     assert all(0 <= r[0] <= 1 for r in scores)
 
 
+def test_toxic_phrases_of_ordinary_words_are_found_and_length_alone_is_not_toxic():
+    # Made-up words; only the order "w1 w2 w3" marks a toxic text.
+    rng = random.Random(4)
+    text = lambda n: [f"w{rng.randrange(200)}" for _ in range(n)]
+    clean = [" ".join(text(60) + ["w3", "w1"] + text(5) + ["w2"]) for _ in range(400)]
+    toxic = [" ".join(text(30) + ["w1", "w2", "w3"] + text(30)) for _ in range(100)]
+    model = toxicity.train(clean + toxic, [0] * 400 + [1] * 100)
+    new = [" ".join(text(30) + phrase + text(30)) for phrase in (["w1", "w2", "w3"], ["w3", "w2", "w1"]) for _ in range(50)]
+    found = model.scores(new) >= 0.7
+    assert found[:50].mean() > 0.9 and found[50:].mean() < 0.1
+    assert (model.scores([" ".join(text(20_000)) for _ in range(10)]) < 0.7).all()
+
+
 def test_quality_counts(spark):
     text = "one two three one two three\n# x\n# x\n\n"
     rows = documents(spark, [text, None]).select(quality.text_measures(F.col("text")).alias("m"), "doc_id").orderBy("doc_id").collect()
