@@ -1,15 +1,19 @@
 """Subword encoding with seeded merge-dropout, and its exact decoding.
 
-Merges wait in an agenda, best first.  A hash keyed by the seed decides whether a merge
-is skipped, so one seed always gives the same pieces and another seed gives others.
+Merges wait in an agenda, best first.  A hash of the seed, the text's key, the place in the
+text and the merge's turn decides whether it is skipped, so one seed always gives the same
+pieces, and each use of a word is cut on its own.  The hash gives the turns to skip, not one
+yes or no a merge: most uses of a word skip none and take its known pieces.
 Without dropout the pieces are those of the vocabulary's own merge order.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -17,8 +21,8 @@ import xxhash
 from pyspark.sql import Column, functions as F
 
 DROPOUT = 0.1
-VARIANTS = 4
 CACHED_CHUNKS = 400_000
+CACHED_CHARS = 64
 SPACE = "▁"
 # No piece has a space after another character, so merges never cross these chunks.
 _CHUNKS = re.compile(" *[^ ]+| +")
@@ -35,7 +39,7 @@ class MergeCodec:
             if isinstance(model_file, bytes)
             else sentencepiece.SentencePieceProcessor(model_file=model_file)
         )
-        self.dropout, self.seed = dropout, seed
+        self._model, self.dropout, self.seed = model, dropout, seed
         self.ids: dict[str, int] = {}
         self.rank: dict[str, float] = {}
         self.spelled: list[bytes] = []
@@ -51,16 +55,28 @@ class MergeCodec:
                 piece = piece.replace(SPACE, " ")
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
                 self.spelled.append(piece.encode())
-        self._cache: dict[tuple[int, str], bytes] = {}
-
-    def _skips(self, variant: int, at: int, piece: str) -> bool:
-        if not self.dropout:
-            return False
-        key = f"{variant}:{at}:{piece}".encode()
-        return xxhash.xxh64_intdigest(key, self.seed) < self.dropout * 2**64
-
-    def _merge(self, chunk: str, variant: int) -> list[int]:
-        """Ids of one chunk: adjacent parts merge in the order of the agenda."""
+        self._bytes = {*self.byte_ids, model.unk_id()}
+        self._log_kept = math.log1p(-dropout) if dropout < 1 else -math.inf
+        self._cache: dict[str | tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
+
+    def _places(self, key: int, n: int) -> np.ndarray:
+        """Hashes of the first ``n`` places in the text ``key``."""
+        start = xxhash.xxh64_intdigest(b"%d" % key, self.seed)
+        x = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(start)
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        return x ^ x >> np.uint64(31)
+
+    def _skips(self, place: int, first: int) -> Iterator[int]:
+        """Turns to skip at a place: each turn on its own with probability ``dropout``."""
+        turn = first
+        for i in count(1):
+            yield turn
+            share = (xxhash.xxh64_intdigest(b"%d" % place, i) + 1) / 2**64
+            turn += 1 + int(math.log(share) / self._log_kept)
+
+    def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[bytes, int]:
+        """Ids of one chunk without the merges whose turns ``skips`` names, and the number of turns."""
         parts: list[str] = list(chunk)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         rank, agenda = self.rank, []
@@ -69,10 +85,15 @@ class MergeCodec:
             if joined in rank:
                 agenda.append((rank[joined], i, joined))
         heapify(agenda)
+        turns, skip = 0, next(skips, -1)
         while agenda:
             _, i, joined = heappop(agenda)
             j = after[i]
-            if not parts[i] or j >= len(parts) or parts[i] + parts[j] != joined or self._skips(variant, i, joined):
+            if not parts[i] or j >= len(parts) or parts[i] + parts[j] != joined:
+                continue
+            turns += 1
+            if turns - 1 == skip:
+                skip = next(skips, -1)
                 continue
             parts[i], parts[j] = joined, ""
             after[i] = after[j]
@@ -87,23 +108,52 @@ class MergeCodec:
         for part in filter(None, parts):
             piece = self.ids.get(part)
             found.extend([piece] if piece is not None else [self.byte_ids[b] for b in part.encode("utf-8", "replace")])
+        return np.array(found, np.int32).tobytes(), turns
+
+    def _known(self, chunk: str, skips: tuple[int, ...]) -> tuple[bytes, int]:
+        """``_merge``, remembered."""
+        name = (chunk, skips) if skips else chunk
+        found = self._cache.get(name)
+        if found is None:
+            if len(self._cache) >= CACHED_CHUNKS:
+                self._cache.clear()
+            found = self._cache[name] = (None if skips else self._whole(chunk)) or self._merge(chunk, iter(skips))
         return found
 
+    def _whole(self, chunk: str) -> tuple[bytes, int] | None:
+        """``_merge`` without skips by SentencePiece itself, which is faster; None where it might read the chunk otherwise."""
+        if len(chunk) < 2 or not chunk.isprintable() or SPACE in chunk:
+            return None
+        ids = self._model.encode(chunk[1:])  # it puts the first space back
+        return None if not self._bytes.isdisjoint(ids) else (np.array(ids, np.int32).tobytes(), len(chunk) - len(ids))
+
+    def _dropped(self, chunk: str, place: int, first: int) -> bytes:
+        """Ids of one chunk whose first turn to skip is ``first``."""
+        turns = self._skips(place, first)
+        if len(chunk) > CACHED_CHARS:
+            return self._merge(chunk, turns)[0]
+        skips: tuple[int, ...] = ()
+        for turn in turns:
+            ids, n = self._known(chunk, skips)
+            if turn >= n:
+                return ids
+            skips += (turn,)
+        return ids
+
     def encode(self, text: str | None, key: int = 0) -> np.ndarray:
         """Piece ids of a whole text; ``key`` (such as the row's id) varies what dropout skips.  None and "" have none."""
         if not text:
             return np.zeros(0, np.int32)
-        cache, found = self._cache, []
-        for i, chunk in enumerate(_CHUNKS.findall(" " + text), start=key % VARIANTS):
-            place = (i % VARIANTS if self.dropout else 0, chunk)
-            ids = cache.get(place)
-            if ids is None:
-                ids = np.array(self._merge(chunk, place[0]), np.int32).tobytes()
-                if len(chunk) <= 64:
-                    if len(cache) >= CACHED_CHUNKS:
-                        cache.clear()
-                    cache[place] = ids
-            found.append(ids)
+        chunks, known, found = _CHUNKS.findall(" " + text), self._cache.get, []
+        if not self.dropout:
+            found = [(known(c) or (self._known(c, ()) if len(c) <= CACHED_CHARS else self._merge(c, iter(()))))[0] for c in chunks]
+            return np.frombuffer(b"".join(found), np.int32)
+        places = self._places(key, len(chunks))
+        share = ((places >> np.uint64(11)) + np.uint64(1)) / 2**53
+        firsts = np.minimum(np.log(share) / self._log_kept, 2**62).astype(np.int64)
+        for i, (chunk, first) in enumerate(zip(chunks, firsts.tolist())):
+            whole = known(chunk)
+            found.append(whole[0] if whole and first >= whole[1] else self._dropped(chunk, int(places[i]), first))
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -130,7 +180,8 @@ def _model_bytes(model_file: str) -> bytes:
 def encoded(text: Column, key: Column, model_file: str, spark, dropout: float = DROPOUT, seed: int = 0) -> Column:
     """Piece ids (array of int) of each text; a null text has null ids, an empty one an empty array.
 
-    ``key`` (long, may be null) varies the pieces between rows.  The model file is read where this is called.
+    ``key`` (long) varies the pieces between rows; where it is null, the text does.
+     The model file is read where this is called.
     """
     shared = spark.sparkContext.broadcast(_model_bytes(model_file))
 
@@ -139,7 +190,7 @@ def encoded(text: Column, key: Column, model_file: str, spark, dropout: float =
         codec = _codec(shared, dropout, seed)
         return pd.Series([None if t is None else codec.encode(t, int(k)) for t, k in zip(texts, keys)], dtype=object)
 
-    return encode(text, F.coalesce(key.cast("long"), F.lit(0)))
+    return encode(text, F.coalesce(key.cast("long"), F.xxhash64(text), F.lit(0)))
 
 
 def decoded(ids: Column, model_file: str, spark) -> Column:

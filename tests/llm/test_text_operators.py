@@ -80,12 +80,29 @@ def test_subwords_decode_to_the_same_text_and_vary_with_the_seed():
     for text in [t for t in ODD_TEXTS if t] + made_up_texts(20):
         for codec in (plain, one, two):
             assert codec.decode(codec.encode(text)) == text
+        for chunk in (" " + text).replace(" ", "\0 ").split("\0")[1:]:
+            assert plain._whole(chunk) in (None, plain._merge(chunk, iter(())))
         if subwords.SPACE not in text:
             assert plain.encode(text).tolist() == model.encode(text)
     text = " ".join(made_up_texts(5))
     assert one.encode(text).tolist() == one.encode(text).tolist() != two.encode(text).tolist()
 
 
+def test_dropout_cuts_each_use_of_a_word_on_its_own():
+    codec = subwords.MergeCodec(VOCABULARY, 0.1, 1)
+    text = " ".join(["international"] * 3000)
+    ids = codec.encode(text, 8)
+    assert codec.decode(ids) == text
+    assert not np.array_equal(ids, codec.encode(text, 12))
+    cuts = Counter(codec.encode("x " + "international", key).tobytes() for key in range(3000))
+    assert len(cuts) > 8
+    # " a" is made in one merge, which a tenth of its uses skip.
+    assert len(codec.encode("a " * 20_000, 3)) == pytest.approx(20_000 * 1.1 + 1, abs=200)
+    codec.rank = {"ab": 1.0}
+    pieces = codec.encode("ab" * 20_000, 3)  # "ab" is one piece, "a" and "b" are two
+    assert len(pieces) == pytest.approx(20_000 * 1.1 + 1, abs=200)
+
+
 def test_lattice_sums_all_spellings():
     pieces = likelihood.Pieces({b" a": -1.0, b"ab": -2.0, b"b": -3.0, b" ab": -4.0, b"abb": -5.0})
     p = dict(zip(pieces.names, np.exp(pieces.log_p)))
