@@ -29,15 +29,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id.
-
-    Of rows that share this id one stays; documents without an id have no name to keep and
-    stay only where their whole group has none.
-    """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), "text", "doc_id")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates: that with the smallest id, or any if none has an id."""
+    return simhash.first_of_each(docs, "text", "doc_id")
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -167,6 +167,33 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     return verified.unionByName(_near(stored(many, "crowded"), max_distance // 2))
 
 
+def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``prints`` (one row per fingerprint) with the smallest fingerprint of each one's component as root."""
+    found = components(links(prints.select("print"), max_distance))
+    return prints.join(found.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
+def first_of_each(
+    texts: DataFrame, text: str, key: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One whole row of ``texts`` for each component of near-duplicates: that with the smallest ``key``, nulls last.
+
+    Keys only order the rows of a component, so they may be null or shared by different texts.
+    """
+    rows = stored(
+        texts.select(
+            F.struct(*[texts[c] for c in texts.columns]).alias("row"),
+            fingerprint_column(texts[text], shingle_words).alias("print"),
+            F.struct(texts[key].isNull().alias("unnamed"), texts[key].alias("key"), F.xxhash64(texts[text]).alias("text"),
+                     F.monotonically_increasing_id().alias("place")).alias("order"),
+        ),
+        "rows",
+    )
+    prints = stored(rows.groupBy("print").agg(F.min("order").alias("first")), "distinct-prints")
+    firsts = _rooted(prints, max_distance).groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(firsts.select(F.col("first.place").alias("kept")), F.col("order.place") == F.col("kept"), "left_semi").select("row.*")
+
+
 def near_duplicates(
     texts: DataFrame, text: str, key: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -179,8 +206,7 @@ def near_duplicates(
     kept = F.struct(*[texts[c] for c in texts.columns if c not in (text, "fingerprint", "component_id")]).alias("row")
     marked = stored(texts.select(kept, texts[key].alias("key"), fingerprint_column(texts[text], shingle_words).alias("print")), "prints")
     prints = stored(marked.groupBy("print").agg(F.min("key").alias("least")), "distinct-prints")
-    found = components(links(prints.select("print"), max_distance))
-    rooted = prints.join(found.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = _rooted(prints, max_distance)
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     labels = stored(rooted.join(named, "root").select("print", "component_id"), "components")
     return marked.join(labels, "print").select("row.*", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyfx.llm import html_text, language, likelihood, lines, neighbours, packing, quality, simhash, subwords, toxicity
 from tallyfx.llm.queries import vocabulary_file
 
@@ -56,6 +57,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(documents(spark, ["x"]).limit(0), "text", "doc_id").count() == 0
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = ("one two three four", "red green blue stone", "river cloud house seven", "alpha beta gamma delta")
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, d), (7, d), (None, d), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (5, c), (5, d), (3, None)])
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 8)).astype(np.float32)
