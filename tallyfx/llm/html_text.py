@@ -17,7 +17,7 @@ from pyspark.sql import Column, functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset(
-    "head title script style noscript template iframe object svg canvas audio video nav footer aside form button select textarea dialog menu".split()
+    "head title script style noscript template iframe object svg canvas audio video nav footer aside button select textarea dialog menu".split()
 )
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -38,6 +38,17 @@ NOISE = frozenset(
     "signup sidebar comment comments disqus respond menu navbar navigation nav breadcrumb breadcrumbs pagination pager share sharing social "
     "related recommended popup modal overlay footer contentinfo complementary search login widget toolbar".split()
 )
+#: Noise that may be longer than the article.
+REMARKS = frozenset("comment comments disqus respond".split())
+#: Words that may stand beside a noise word in an id; with any other word the id names a heading or chapter.
+PARTS = frozenset(
+    "area article articles bar block bottom box button buttons container content div form global google gpt header inner left links list main "
+    "menu news outer page panel post posts primary right secondary section site slot stories top unit wrap wrapper".split()
+)
+#: What follows these in a name is said of the layout around the element.
+MODIFIERS = frozenset("has with without no not".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FORM_CHARS = 200
 STEPS_UP = 4
 SIBLING_SHARE = 0.2
 ARTICLE_POINTS = 2.0
@@ -48,6 +59,7 @@ class Element:
     tag: str
     parent: Element | None
     silent: bool = False
+    noise: frozenset[str] = frozenset()
     parts: list[Element | str] = field(default_factory=list)
     points: float = 0.0
     chars: int = 0
@@ -60,14 +72,48 @@ class Element:
         return self.points * (1 - self.links()) * (ARTICLE_POINTS if self.tag in ("article", "main") else 1)
 
 
+def _noise_words(names: str, is_id: bool = False) -> set[str]:
+    """Words of a class, id or role that mark the element itself as no article text."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        said = [w for w in re.split(r"[^a-z]+", name) if w]
+        own = said[: next((i for i, w in enumerate(said) if w in MODIFIERS), len(said))]
+        if not is_id or NOISE.union(PARTS).issuperset(own):
+            found |= NOISE.intersection(own)
+    return found
+
+
 class _Tree(HTMLParser):
     """Element tree of a page; forgives missing and stray tags."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.elements = [self.root]
         self.feed(html)
         self.close()
+        self._silence_noise()
+
+    def _silence_noise(self) -> None:
+        """Silence elements named as noise and short forms, but none that wraps an article or most of the page's text."""
+        doubtful = [e for e in self.elements if e.noise or e.tag == "form"]
+        if not doubtful:
+            return
+        chars: dict[Element, int] = {}
+        holds: set[Element] = set()
+        for element in reversed(self.elements):  # parts come before what holds them
+            inner = [p for p in element.parts if isinstance(p, Element) and not p.silent]
+            chars[element] = sum(len("".join(p.split())) for p in element.parts if isinstance(p, str)) + sum(chars[p] for p in inner)
+            if any(p in holds or p.tag in ("article", "main") and not p.noise for p in inner):
+                holds.add(element)
+        for element in doubtful:
+            if element in holds or element.tag in ("html", "body", "article", "main"):
+                continue
+            most = 2 * chars[element] > chars[self.root] and self.root not in holds
+            if element.noise:
+                element.silent = not most or not REMARKS.isdisjoint(element.noise)
+            else:
+                element.silent = not most and chars[element] < FORM_CHARS
 
     def _close(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
         node = self.at
@@ -85,7 +131,9 @@ class _Tree(HTMLParser):
             self._close(*CLOSES[tag])
         elif tag in BLOCKS:
             self._close({"p"}, BLOCKS - {"p"})
-        self.at.parts.append(node := Element(tag, self.at, self._is_silent(tag, dict(attrs))))
+        named = dict(attrs)
+        self.at.parts.append(node := Element(tag, self.at, self._is_silent(tag, named), self._noise(tag, named)))
+        self.elements.append(node)
         self.at = node
 
     def _is_silent(self, tag: str, attrs: dict[str, str | None]) -> bool:
@@ -96,10 +144,13 @@ class _Tree(HTMLParser):
             while node is not None and node.tag not in ("article", "main"):
                 node = node.parent
             return node is None
-        if tag in ("html", "body", "article", "main"):
-            return False
-        named = " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).lower()
-        return bool(named) and not NOISE.isdisjoint(re.split(r"[^a-z]+", named))
+        return False
+
+    def _noise(self, tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
+        if tag in HEADINGS:
+            return frozenset()
+        named = _noise_words(f"{attrs.get('class') or ''} {attrs.get('role') or ''}")
+        return frozenset(named | _noise_words(attrs.get("id") or "", is_id=True))
 
     def handle_endtag(self, tag: str) -> None:
         # An inline end tag never closes a block around it.

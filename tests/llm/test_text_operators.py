@@ -153,6 +153,22 @@ def test_article_is_kept_and_the_rest_left_out():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_names_and_forms_around_an_article_do_not_drop_it():
+    article = "<p>" + "A long story, told in full. " * 10 + "</p>"
+    text = " ".join(["A long story, told in full."] * 10)
+    for start, end in (
+        ('<div class="content has-sidebar">', "</div>"), ('<div class="layout sidebar-right">', "</div>"),
+        ('<form id="aspnetForm">', "</form>"), ('<div class="widget"><article>', "</article></div>"),
+    ):
+        page = f'{start}{article}{end}<div class="sidebar">Other, news</div><form>Your name <input></form>'
+        assert html_text.main_text(page) == text
+    page = f"""<article>{article}<h2 id="related-work">Related work</h2><section id="search-methods"><p>We search.</p></section>
+    <div id="related-posts"><p>More</p></div><div class="ad">Buy</div></article>"""
+    assert html_text.main_text(page) == f"{text}\nRelated work\nWe search."
+    remarks = f'<div class="comments">{article * 3}</div>'
+    assert html_text.main_text(f"<div>{article}</div>{remarks}") == text
+
+
 def test_language_model_learns_and_handles_odd_rows(spark):
     # Made-up "languages" that differ in their letters.
     rng = random.Random(2)
