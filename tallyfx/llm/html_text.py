@@ -2,7 +2,8 @@
 
 Each block of text passes points for its length and commas to the elements around it,
 fewer with every step up, and links cost points.  The container with the most points is
-the article; siblings that score or read like a part of it are kept too.
+the article.  Beside an <article> or <main>, siblings that score or read like a part of it are
+kept too; elsewhere all text is that does not consist of links.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ FORM_CHARS = 200
 STEPS_UP = 4
 SIBLING_SHARE = 0.2
 ARTICLE_POINTS = 2.0
+MOST_LINKED = 0.3
 
 
 @dataclass(eq=False)
@@ -218,6 +220,12 @@ def main_text(html: str | None) -> str:
         if node.tag in ("article", "main"):
             best = node
         node = node.parent
+    if best.parent is not None and best.tag not in ("article", "main"):
+        for part in best.parent.parts:
+            if isinstance(part, Element) and part is not best and part.links() > MOST_LINKED:
+                part.silent = True
+        found = _blocks(best.parent)
+        return "\n".join(words for owner, words, linked in found if owner is not best.parent or linked <= MOST_LINKED * len(words))
     kept = [best]
     if best.parent is not None:
         kept = [e for e in best.parent.parts if isinstance(e, Element) and not e.silent and (e is best or _belongs(e, best))]
@@ -225,7 +233,7 @@ def main_text(html: str | None) -> str:
 
 
 def _belongs(sibling: Element, best: Element) -> bool:
-    if sibling.links() > 0.3 or not sibling.chars:
+    if sibling.links() > MOST_LINKED or not sibling.chars:
         return False
     if sibling.tag in ("h1", "h2"):
         return True

@@ -169,6 +169,13 @@ def test_names_and_forms_around_an_article_do_not_drop_it():
     assert html_text.main_text(f"<div>{article}</div>{remarks}") == text
 
 
+def test_short_parts_beside_the_longest_one_are_kept():
+    long = " ".join(["A long story, told in full."] * 20)
+    page = f"""<div><p>Intro.</p><section><p>{long}</p><p>{long}</p></section>Loose <b>words</b>.<section><p>Short end.</p></section>
+    <ul><li><a href=/a>One</a></li><li><a href=/b>Two</a></li></ul></div>"""
+    assert html_text.main_text(page) == f"Intro.\n{long}\n{long}\nLoose words.\nShort end."
+
+
 def test_language_model_learns_and_handles_odd_rows(spark):
     # Made-up "languages" that differ in their letters.
     rng = random.Random(2)
