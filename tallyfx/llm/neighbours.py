@@ -9,10 +9,10 @@ that may still be among the nearest are computed again from the original vectors
 from __future__ import annotations
 
 import heapq
-import zlib
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallyfx.llm.stored import stored
@@ -108,7 +108,7 @@ def nearest(vectors: DataFrame, vec_id: str, vector: str, is_query: Column, k: i
             return pd.DataFrame({"query_id": [], "query_key": [], "vec_id": [], "score": []})
         ids, x = asked["vec_id"].to_numpy(), np.stack(asked["vector"])
         found = nearest_in_tile(ids, x, held["vec_id"].to_numpy(), np.stack(held["vector"]), k)
-        keys = np.array([zlib.crc32(v.tobytes()) if len(set(ids)) < len(ids) else 0 for v in x])
+        keys = np.array([xxhash.xxh64_intdigest(v.tobytes()) >> 1 for v in x])  # queries may share an id
         place = found.pop("query_place")
         return found.assign(query_id=ids[place], query_key=keys[place])
 

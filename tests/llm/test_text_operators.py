@@ -81,6 +81,15 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(table.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
 
 
+def test_queries_that_share_an_id_keep_their_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 4)  # so that they meet the candidates in different blocks
+    rng = np.random.default_rng(6)
+    rows = [(i // 2, v.tolist()) for i, v in enumerate(rng.normal(size=(40, 4)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, "vec_id", "embedding", F.lit(True), 3).collect()
+    assert Counter((r["query_id"], r["rank"]) for r in found) == {(i, rank): 2 for i in range(20) for rank in (1, 2, 3)}
+
+
 def test_subwords_decode_to_the_same_text_and_vary_with_the_seed():
     import sentencepiece
 
