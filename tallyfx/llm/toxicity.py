@@ -17,12 +17,14 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 WINDOW_WORDS = 3
 DISCOUNT = 0.75
 STEM_BYTES = 4
 SHRINKAGE = 1e-3
+MINIMA = 16
 
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _TO_SPACE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -102,13 +104,16 @@ def _pair_codes(ids: np.ndarray) -> np.ndarray:
 
 
 def _distinct_texts(texts: list[str | None]) -> list[int]:
-    """Positions of texts that do not largely repeat an earlier one, judged by their smallest pair hash."""
-    seen, kept = set(), []
+    """Positions of texts that do not largely repeat an earlier one: most minima of their hashed word pairs differ."""
+    factors = np.random.default_rng(0).integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
+    seen, kept = np.zeros((len(texts), MINIMA), np.uint64), []
     for i, text in enumerate(texts):
         w = words(text)
-        mark = min((hash(p) for p in zip(w, w[1:])), default=hash(tuple(w)))
-        if mark not in seen:
-            seen.add(mark)
+        pairs = {b" ".join(p) for p in zip(w, w[1:])} or {b"".join(w)}
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, pairs), np.uint64, len(pairs))
+        marks = np.array([(hashes * f).min() for f in factors])
+        if not (2 * (seen[: len(kept)] == marks).sum(axis=1) > MINIMA).any():
+            seen[len(kept)] = marks
             kept.append(i)
     return kept
 

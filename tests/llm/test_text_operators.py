@@ -236,6 +236,13 @@ def test_toxic_phrases_of_ordinary_words_are_found_and_length_alone_is_not_toxic
     assert (model.scores([" ".join(text(20_000)) for _ in range(10)]) < 0.7).all()
 
 
+def test_texts_that_share_a_common_pair_all_teach():
+    rng = random.Random(5)
+    texts = [" ".join(["of", "the"] * 3 + [f"w{rng.randrange(10**6)}" for _ in range(3)]) + f" end{i}" for i in range(200)]
+    long = " ".join(f"w{i}" for i in range(300))
+    assert toxicity._distinct_texts([*texts, long, long + " more", *texts]) == list(range(201))
+
+
 def test_quality_counts(spark):
     text = "one two three one two three\n# x\n# x\n\n"
     rows = documents(spark, [text, None]).select(quality.text_measures(F.col("text")).alias("m"), "doc_id").orderBy("doc_id").collect()
