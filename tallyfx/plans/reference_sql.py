@@ -642,6 +642,17 @@ WHERE k.snapshot_date <= DATE '2024-06-30'"""
 INGEST_LEDGER_SQL = _with(LANDED) + """
 SELECT message_id, event_id, event_type, trade_ref, publish_time, landed_at, payload FROM landed"""
 
+STREAM_LEDGER_ENTRIES_SQL = LEDGER_ENTRIES_SQL
+
+RUN_LEDGER_STREAM_SQL = _with(*_LEDGER, EOD) + """
+SELECT 'ingest_ledger' AS relation, CAST(count(*) AS BIGINT) AS row_count, CAST(NULL AS DECIMAL(20,2)) AS total_usd FROM landed
+UNION ALL SELECT 'valid_messages', count(*), NULL FROM checked WHERE reason IS NULL
+UNION ALL SELECT 'split_dead_letters', count(*), NULL FROM checked WHERE reason IS NOT NULL
+UNION ALL SELECT 'ledger_entries', count(*), CAST(coalesce(sum(signed_usd), 0) AS DECIMAL(20,2)) FROM entries
+UNION ALL SELECT 'live_positions', count(DISTINCT currency), CAST(coalesce(sum(signed_usd), 0) AS DECIMAL(20,2)) FROM entries
+UNION ALL SELECT 'eod_snapshots', count(*), CAST(coalesce(sum(eod_position_usd), 0) AS DECIMAL(20,2)) FROM eod
+UNION ALL SELECT 'ingest_lag', count(DISTINCT floor(epoch_us(landed_at) / 300000000)), NULL FROM ledger_messages"""
+
 STREAM_LATEST_VERSIONS_SQL = LATEST_TRADE_VERSIONS_SQL
 
 STREAM_ALERTS_SQL = COOLDOWN_REPLAY_SQL.replace(

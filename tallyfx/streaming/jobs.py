@@ -1,23 +1,15 @@
-"""Structured Streaming jobs: the ledger, the blotter's newest versions and alerting.
+"""Structured Streaming jobs: the blotter's newest versions and alerting.
 
-Every job reads files as a stream with a declared schema (``glob`` narrows
-the watched folder to matching file names), keeps its progress
-in a checkpoint, and writes through ``foreachBatch`` with an idempotent merge:
+Both read files as a stream with a declared schema, keep their progress in a
+checkpoint, and write through ``foreachBatch`` with an idempotent merge:
 replaying a micro-batch after a failure or restart writes nothing new.
 
-* ``ingest_ledger``: lands each event once (its first-landed copy) into an
-  append-only ledger, one folder per micro-batch.
 * ``stream_latest_versions``: keeps each trade's newest version; the merge is
   a ``max`` per trade over the table and the batch, so batch order and
   replays cannot change the result.
 * ``stream_alerts``: keeps all detections, replays the cooldown for the keys
   a batch touched, appends new firings to the alert log once and upserts the
   cooldown state.
-* ``ingest_lag_stream``: windowed delivery-delay monitor, emitted once per
-  window after the watermark passes it.
-
-Outside ``ingest_lag_stream`` the state lives in tables (not in Spark's state
-store) because every merge here must see the whole history of a key.
 """
 
 from __future__ import annotations
@@ -27,113 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfx.operators import alerts as al
-from tallyfx.operators import ledger as lg
 from tallyfx.operators import trades as tr
-from tallyfx.sources.schemas import ALERT_CANDIDATES, ALERT_EVENTS, LEDGER_MESSAGES, RAW_TRADE_BLOTTER
+from tallyfx.sources.schemas import ALERT_CANDIDATES, ALERT_EVENTS, RAW_TRADE_BLOTTER
 from tallyfx.sources.store import TableStore
-
-
-def _reader(spark: SparkSession, path: str, schema, max_files: int | None, glob: str | None = None):
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
-
-
-def _run(stream, checkpoint: str, handler, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def _batch_folder(store: TableStore, name: str, batch_id: int) -> str:
-    return f"{store.log_path(name)}/batch-{batch_id:012d}"
-
-
-def _committed(store: TableStore, path: str) -> bool:
-    return store.path_exists(f"{path}/_SUCCESS")
-
-
-# -- ledger --------------------------------------------------------------------
-def ingest_ledger(
-    spark: SparkSession,
-    landing_path: str,
-    store: TableStore,
-    checkpoint: str,
-    available_now: bool = True,
-    max_files: int | None = None,
-    processing_time: str | None = None,
-    glob: str | None = None,
-) -> StreamingQuery:
-    """Land queue messages into the append-only ledger of ``store``, each event once.
-
-    Landing files are read in arrival order.  A micro-batch keeps the first
-    landed copy of each event, drops events the ledger already holds, and
-    writes the rest to its own batch folder; a replayed batch finds its
-    folder committed and writes nothing, so no event is lost or landed twice.
-    """
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        target = _batch_folder(store, "ledger", batch_id)
-        if _committed(store, target):
-            return
-        fresh = lg.first_landed(batch)
-        existing = store.read_log("ledger", LEDGER_MESSAGES)
-        if existing is not None:
-            fresh = fresh.join(existing.select("event_id"), "event_id", "left_anti")
-        fresh.select(*lg.MESSAGE_COLUMNS).write.mode("append").parquet(target)
-
-    stream = _reader(spark, landing_path, LEDGER_MESSAGES, max_files, glob)
-    return _run(stream, checkpoint, land, available_now, processing_time)
-
-
-def read_ledger(store: TableStore) -> DataFrame | None:
-    """The landed ledger of ``store``."""
-    return store.read_log("ledger", LEDGER_MESSAGES)
-
-
-def ingest_lag_stream(
-    spark: SparkSession,
-    landing_path: str,
-    output_path: str,
-    checkpoint: str,
-    lateness: str = "1 minute",
-    available_now: bool = True,
-    max_files: int | None = None,
-    glob: str | None = None,
-) -> StreamingQuery:
-    """Five-minute delivery-delay windows, each written once after the watermark on landed_at passes it."""
-    stream = _reader(spark, landing_path, LEDGER_MESSAGES, max_files, glob).withWatermark("landed_at", lateness)
-    lag = (F.unix_micros("landed_at") - F.unix_micros("publish_time")) / F.lit(1_000_000.0)
-    windows = (
-        stream.groupBy(F.window("landed_at", "5 minutes").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.max(lag).alias("max_lag_seconds"),
-            F.count_if(lag > lg.SLA_SECONDS).alias("breaches"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "messages",
-            "max_lag_seconds",
-            "breaches",
-        )
-    )
-    writer = (
-        windows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+from tallyfx.streaming.reading import read_files, start
 
 
 # -- the blotter's newest versions ------------------------------------------------
@@ -142,10 +31,7 @@ def stream_latest_versions(
     blotter_path: str,
     store: TableStore,
     checkpoint: str,
-    available_now: bool = True,
-    max_files: int | None = None,
-    processing_time: str | None = None,
-    glob: str | None = None,
+    **reading,
 ) -> StreamingQuery:
     """Maintain each trade's newest version from blotter files arriving in any order.
 
@@ -161,8 +47,8 @@ def stream_latest_versions(
         newest = store.replace(tr.newest_versions(combined), "trade_versions_newest")
         store.replace(newest.where(F.col("status").isNotNull()), "latest_trade_versions")
 
-    stream = _reader(spark, blotter_path, RAW_TRADE_BLOTTER, max_files, glob)
-    return _run(stream, checkpoint, merge, available_now, processing_time)
+    stream = read_files(spark, blotter_path, RAW_TRADE_BLOTTER, **reading)
+    return start(stream.writeStream.foreachBatch(merge), checkpoint, **reading)
 
 
 # -- alerting ------------------------------------------------------------------
@@ -172,10 +58,7 @@ def stream_alerts(
     store: TableStore,
     checkpoint: str,
     minutes: int = al.COOLDOWN_MINUTES,
-    available_now: bool = True,
-    max_files: int | None = None,
-    processing_time: str | None = None,
-    glob: str | None = None,
+    **reading,
 ) -> StreamingQuery:
     """Alerting over a stream of detections with a durable cooldown.
 
@@ -212,5 +95,5 @@ def stream_alerts(
         store.append(pending, "alert_events")
         store.replace(fired.groupBy(*key).agg(F.max("triggered_at").alias("last_triggered_at")), "alert_state")
 
-    stream = _reader(spark, candidates_path, ALERT_CANDIDATES, max_files, glob)
-    return _run(stream, checkpoint, handle, available_now, processing_time)
+    stream = read_files(spark, candidates_path, ALERT_CANDIDATES, **reading)
+    return start(stream.writeStream.foreachBatch(handle), checkpoint, **reading)

@@ -98,6 +98,8 @@ def test_ledger_matches_reference(spark, request, which, name):
 
 STREAMS = {
     "ingest_ledger": (streams.ingest_ledger, ref.INGEST_LEDGER_SQL),
+    "stream_ledger_entries": (streams.stream_ledger_entries, ref.STREAM_LEDGER_ENTRIES_SQL),
+    "run_ledger_stream": (streams.run_ledger_stream, ref.RUN_LEDGER_STREAM_SQL),
     "stream_latest_versions": (streams.stream_latest_versions, ref.STREAM_LATEST_VERSIONS_SQL),
     "stream_alerts": (streams.stream_alerts, ref.STREAM_ALERTS_SQL),
 }

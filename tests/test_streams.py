@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyfx.operators import alerts as al
-from tallyfx.operators import ledger as lg
 from tallyfx.operators import trades as tr
 from tallyfx.sources.store import TableStore
 from tallyfx.sources.tables import read_source
@@ -53,17 +52,6 @@ def test_latest_versions_stream_matches_batch(spark, sf0001, reverse):
     assert rows_of(store.read("latest_trade_versions")) == rows_of(want)
 
 
-def test_ledger_stream_lands_each_event_once(spark, sf0001):
-    folder = split_into_files(sf0001, "ledger_messages", 6, "landed_at")
-    store = TableStore.fresh(spark, "test-ledger")
-    checkpoint = store.checkpoint_path("ledger")
-    run_twice(lambda max_files: jobs.ingest_ledger(spark, folder, store, checkpoint, max_files=max_files))
-    # A restart with nothing new lands nothing more.
-    jobs.ingest_ledger(spark, folder, store, checkpoint).awaitTermination()
-    want = lg.first_landed(read_source(spark, sf0001, "ledger_messages"))
-    assert rows_of(jobs.read_ledger(store)) == rows_of(want.select(*lg.MESSAGE_COLUMNS))
-
-
 @pytest.mark.parametrize("reverse", [False, True])
 def test_alert_stream_matches_replay(spark, sf001, reverse):
     folder = split_into_files(sf001, "alert_candidates", 4, "detected_at", reverse)
