@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ class MergeCodec:
             if isinstance(model_file, bytes)
             else sentencepiece.SentencePieceProcessor(model_file=model_file)
         )
-        self._model, self.dropout, self.seed = model, dropout, seed
+        self.dropout, self.seed = dropout, seed
         self.ids: dict[str, int] = {}
         self.rank: dict[str, float] = {}
         self.spelled: list[bytes] = []
@@ -55,9 +56,8 @@ class MergeCodec:
                 piece = piece.replace(SPACE, " ")
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
                 self.spelled.append(piece.encode())
-        self._bytes = {*self.byte_ids, model.unk_id()}
         self._log_kept = math.log1p(-dropout) if dropout < 1 else -math.inf
-        self._cache: dict[str | tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
+        self._cache: dict[str | tuple[str, int], tuple[bytes, int, int]] = {}
 
     def _places(self, key: int, n: int) -> np.ndarray:
         """Hashes of the first ``n`` places in the text ``key``."""
@@ -75,8 +75,40 @@ class MergeCodec:
             share = (xxhash.xxh64_intdigest(b"%d" % place, i) + 1) / 2**64
             turn += 1 + int(math.log(share) / self._log_kept)
 
-    def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[bytes, int]:
-        """Ids of one chunk without the merges whose turns ``skips`` names, and the number of turns."""
+    def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[bytes, int, int]:
+        """Ids of one chunk without the merges whose turns ``skips`` names, the number of turns, and how many were skipped."""
+        parts, turns = self._merge_short(chunk, skips) if len(chunk) <= CACHED_CHARS else self._merge_long(chunk, skips)
+        found: list[int] = []
+        for part in parts:
+            if part in self.ids:
+                found.append(self.ids[part])
+            else:
+                found.extend([self.byte_ids[b] for b in part.encode("utf-8", "replace")])
+        return array("i", found).tobytes(), turns, turns - len(chunk) + len(parts)
+
+    def _merge_short(self, chunk: str, skips: Iterator[int]) -> tuple[list[str], int]:
+        """Pieces and number of turns; the agenda is a list with a rank for each pair of neighbours."""
+        parts, rank, never = list(chunk), self.rank.get, math.inf
+        agenda = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        turns, skip = 0, next(skips, -1)
+        while agenda and (best := min(agenda)) < never:
+            i = agenda.index(best)
+            turns += 1
+            if turns - 1 == skip:
+                skip = next(skips, -1)
+                agenda[i] = never
+                continue
+            joined = parts[i] + parts.pop(i + 1)
+            parts[i] = joined
+            del agenda[i]
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + joined, never)
+            if i < len(agenda):
+                agenda[i] = rank(joined + parts[i + 1], never)
+        return parts, turns
+
+    def _merge_long(self, chunk: str, skips: Iterator[int]) -> tuple[list[str], int]:
+        """The same with a heap as the agenda, whose work hardly grows faster than the chunk."""
         parts: list[str] = list(chunk)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         rank, agenda = self.rank, []
@@ -104,41 +136,29 @@ class MergeCodec:
                     wider = parts[left] + parts[after[left]]
                     if wider in rank:
                         heappush(agenda, (rank[wider], left, wider))
-        found: list[int] = []
-        for part in filter(None, parts):
-            piece = self.ids.get(part)
-            found.extend([piece] if piece is not None else [self.byte_ids[b] for b in part.encode("utf-8", "replace")])
-        return np.array(found, np.int32).tobytes(), turns
-
-    def _known(self, chunk: str, skips: tuple[int, ...]) -> tuple[bytes, int]:
-        """``_merge``, remembered."""
-        name = (chunk, skips) if skips else chunk
-        found = self._cache.get(name)
-        if found is None:
-            if len(self._cache) >= CACHED_CHUNKS:
-                self._cache.clear()
-            found = self._cache[name] = (None if skips else self._whole(chunk)) or self._merge(chunk, iter(skips))
-        return found
-
-    def _whole(self, chunk: str) -> tuple[bytes, int] | None:
-        """``_merge`` without skips by SentencePiece itself, which is faster; None where it might read the chunk otherwise."""
-        if len(chunk) < 2 or not chunk.isprintable() or SPACE in chunk:
-            return None
-        ids = self._model.encode(chunk[1:])  # it puts the first space back
-        return None if not self._bytes.isdisjoint(ids) else (np.array(ids, np.int32).tobytes(), len(chunk) - len(ids))
-
-    def _dropped(self, chunk: str, place: int, first: int) -> bytes:
-        """Ids of one chunk whose first turn to skip is ``first``."""
-        turns = self._skips(place, first)
-        if len(chunk) > CACHED_CHARS:
-            return self._merge(chunk, turns)[0]
-        skips: tuple[int, ...] = ()
-        for turn in turns:
-            ids, n = self._known(chunk, skips)
-            if turn >= n:
-                return ids
-            skips += (turn,)
-        return ids
+        return [part for part in parts if part], turns
+
+    def _remember(self, name: str | tuple[str, int], found: tuple[bytes, int, int]) -> None:
+        if len(self._cache) >= CACHED_CHUNKS:
+            self._cache.clear()
+        self._cache[name] = found
+
+    def _use(self, chunk: str, place: int, first: int) -> bytes:
+        """Ids of one use of a chunk whose first turn to skip is ``first``; uses with one skip at most are remembered."""
+        found = self._cache.get((chunk, first))
+        if found is not None and next(islice(self._skips(place, first), 1, None)) >= found[1]:
+            return found[0]
+        found = self._merge(chunk, self._skips(place, first))
+        if len(chunk) <= CACHED_CHARS and found[2] < 2:
+            self._remember((chunk, first) if found[2] else chunk, found)
+        return found[0]
+
+    def _plain(self, chunk: str) -> bytes:
+        """Ids of one chunk without dropout."""
+        found = self._merge(chunk, iter(()))
+        if len(chunk) <= CACHED_CHARS:
+            self._remember(chunk, found)
+        return found[0]
 
     def encode(self, text: str | None, key: int = 0) -> np.ndarray:
         """Piece ids of a whole text; ``key`` (such as the row's id) varies what dropout skips.  None and "" have none."""
@@ -146,14 +166,16 @@ class MergeCodec:
             return np.zeros(0, np.int32)
         chunks, known, found = _CHUNKS.findall(" " + text), self._cache.get, []
         if not self.dropout:
-            found = [(known(c) or (self._known(c, ()) if len(c) <= CACHED_CHARS else self._merge(c, iter(()))))[0] for c in chunks]
+            for chunk in chunks:
+                whole = known(chunk)
+                found.append(whole[0] if whole else self._plain(chunk))
             return np.frombuffer(b"".join(found), np.int32)
         places = self._places(key, len(chunks))
         share = ((places >> np.uint64(11)) + np.uint64(1)) / 2**53
         firsts = np.minimum(np.log(share) / self._log_kept, 2**62).astype(np.int64)
         for i, (chunk, first) in enumerate(zip(chunks, firsts.tolist())):
             whole = known(chunk)
-            found.append(whole[0] if whole and first >= whole[1] else self._dropped(chunk, int(places[i]), first))
+            found.append(whole[0] if whole and first >= whole[1] else self._use(chunk, int(places[i]), first))
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -177,11 +199,15 @@ def _model_bytes(model_file: str) -> bytes:
         return f.read()
 
 
+def _row_key(text: Column, key: Column) -> Column:
+    return F.coalesce(key.cast("long"), F.xxhash64(text), F.lit(0))
+
+
 def encoded(text: Column, key: Column, model_file: str, spark, dropout: float = DROPOUT, seed: int = 0) -> Column:
     """Piece ids (array of int) of each text; a null text has null ids, an empty one an empty array.
 
     ``key`` (long) varies the pieces between rows; where it is null, the text does.
-     The model file is read where this is called.
+    The model file is read where this is called.
     """
     shared = spark.sparkContext.broadcast(_model_bytes(model_file))
 
@@ -190,7 +216,21 @@ def encoded(text: Column, key: Column, model_file: str, spark, dropout: float =
         codec = _codec(shared, dropout, seed)
         return pd.Series([None if t is None else codec.encode(t, int(k)) for t, k in zip(texts, keys)], dtype=object)
 
-    return encode(text, F.coalesce(key.cast("long"), F.xxhash64(text), F.lit(0)))
+    return encode(text, _row_key(text, key))
+
+
+def encoded_and_checked(text: Column, key: Column, model_file: str, spark, dropout: float = DROPOUT, seed: int = 0) -> Column:
+    """Struct of ``pieces`` as ``encoded`` gives them and ``lossless``, whether they decode to the same text; each text is encoded once."""
+    shared = spark.sparkContext.broadcast(_model_bytes(model_file))
+
+    @F.pandas_udf("pieces array<int>, lossless boolean")
+    def encode(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+        codec = _codec(shared, dropout, seed)
+        pieces = [None if t is None else codec.encode(t, int(k)) for t, k in zip(texts, keys)]
+        lossless = [p is None or codec.decode(p.tolist()) == t for p, t in zip(pieces, texts)]
+        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": lossless})
+
+    return encode(text, _row_key(text, key))
 
 
 def decoded(ids: Column, model_file: str, spark) -> Column:
