@@ -12,13 +12,17 @@ more places to find something, and the mean takes just that away.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from tallyfx.llm.stored import stored
 
 WINDOW_WORDS = 3
 DISCOUNT = 0.75
@@ -201,19 +205,44 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     return ToxicityModel(*_ratios(texts, y), slope, offset)
 
 
-def train_on(labelled: DataFrame, text: str = "text", toxic: str = "toxic", texts_per_class: int = 4000) -> ToxicityModel:
-    """Learn from at most ``texts_per_class`` labelled rows of each class, picked by a hash of the text.
+class StoredModel:
+    """A pickled model; what is sent of it to other processes arrives as the model itself."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self):
+        return pickle.loads, (self.data,)
+
 
-    Rows whose label is null or neither 0 nor 1 teach nothing.
+def train_on(docs: DataFrame, labels: DataFrame, key: str, text: str = "text", toxic: str = "toxic", texts_per_class: int = 4000) -> StoredModel:
+    """Learn from at most ``texts_per_class`` labelled texts of each class, those with the smallest hashes.
+
+    Rows whose label is null or neither 0 nor 1 teach nothing, and repeated ones teach once.  Only keys
+    and hashes meet the labels and decide what is taken; then just the taken texts leave the scan, for
+    one task that learns the model.  The driver only passes the model on.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    picked = rows.dropDuplicates(["text", "toxic"]).withColumn("place", F.row_number().over(order))
-    sample = picked.where(F.col("place") <= texts_per_class).orderBy("toxic", "place").select("text", "toxic").toPandas()
-    return train(sample["text"].tolist(), sample["toxic"].tolist())
+    texts = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    known = labels.select(key, F.col(toxic).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1)).distinct()
+    hashes = stored(texts.select(key, "hash").join(known, key), "label-hashes")
+    taken = F.lit(False)
+    for c in (0, 1):
+        last = hashes.where(F.col("toxic") == c).select("hash").distinct().orderBy("hash").limit(texts_per_class).agg(F.max("hash")).first()[0]
+        if last is not None:
+            taken = taken | ((F.col("toxic") == c) & (F.col("hash") <= last))
+    picked = stored(hashes.where(taken).dropDuplicates(["toxic", "hash"]), "picked-texts")
+    sample = texts.join(picked, [key, "hash"]).select("toxic", "hash", "text").repartition(1)
+    learnt = sample.mapInPandas(_learn, "model binary").first()
+    return StoredModel(bytes(learnt[0]) if learnt else pickle.dumps(train([], [])))
+
+
+def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pickled model of all rows of a task."""
+    rows = pd.concat([pd.DataFrame({"toxic": [], "hash": [], "text": []}), *batches]).sort_values(["toxic", "hash"])
+    yield pd.DataFrame({"model": [pickle.dumps(train(rows["text"].tolist(), rows["toxic"].tolist()))]})
 
 
-def toxicity_score(text: Column, model: ToxicityModel, spark) -> Column:
+def toxicity_score(text: Column, model: ToxicityModel | StoredModel, spark: SparkSession) -> Column:
     """Score from 0 to 1 of each text, higher where the toxic model explains it better.
 
     Null, empty and word-free texts get the score of a text without evidence.
