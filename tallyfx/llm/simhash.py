@@ -190,8 +190,13 @@ def first_of_each(
         "rows",
     )
     prints = stored(rows.groupBy("print").agg(F.min("order").alias("first")), "distinct-prints")
-    firsts = _rooted(prints, max_distance).groupBy("root").agg(F.min("first").alias("first"))
-    return rows.join(firsts.select(F.col("first.place").alias("kept")), F.col("order.place") == F.col("kept"), "left_semi").select("row.*")
+    rooted = stored(_rooted(prints, max_distance).select("print", "root", "first"), "roots")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("root", F.col("first.place").alias("kept"))
+    kept = rooted.select("print", "root").join(firsts, "root").select("print", "kept")
+    # Few rows go, so their numbers travel to the rows and not the other way round.
+    places = rows.select("print", F.col("order.place").alias("place"))
+    dropped = stored(places.join(kept, "print").where("place <> kept").select("place"), "dropped")
+    return rows.join(dropped, F.col("order.place") == F.col("place"), "left_anti").select("row.*")
 
 
 def near_duplicates(
