@@ -13,6 +13,7 @@ rarer words meet their probability in a join.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ REFITS = 2
 COMMON_WORDS = 100_000
 COMMON_WORD_BYTES = 64
 COUNTER_WORDS = 200_000
+#: Longer words (in bytes) are followed arc by arc: they are few, and most places start few pieces.
+LONG_WORD = 1000
 CELLS_PER_BLOCK = 2_000_000
 RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -117,7 +120,13 @@ class Pieces:
         """Natural log of each word's probability over all series of pieces that spell it."""
         found = np.zeros(len(words))
         for part, block in self._blocks(words):
-            found[part] = self._forward(self._arcs(block), block.shape[1], len(part))[-1] + self.log_stop
+            arcs, width = self._arcs(block), block.shape[1]
+            if width > LONG_WORD:
+                ways = [_sums_along(start, end, self.log_p[piece], width) for start, end, piece in _arcs_by_word(arcs, len(part))]
+                ends = np.array([w[-1] for w in ways])
+            else:
+                ends = self._forward(arcs, width, len(part))[-1]
+            found[part] = ends + self.log_stop
         return found
 
     def expected_counts(self, words: list[bytes]) -> np.ndarray:
@@ -125,16 +134,47 @@ class Pieces:
         counts, log_p = np.zeros(len(self.names) + 1), np.append(self.log_p, -np.inf)
         for part, block in self._blocks(words):
             width, arcs = block.shape[1], self._arcs(block)
+            if width > LONG_WORD:
+                for start, end, piece in _arcs_by_word(arcs, len(part)):
+                    p = self.log_p[piece]
+                    ahead = _sums_along(start, end, p, width)
+                    behind = _sums_along(width - end, width - start, p, width)
+                    counts += np.bincount(piece, np.exp(ahead[start] + p + behind[width - end] - ahead[-1]), len(counts))
+                continue
             ahead = self._forward(arcs, width, len(part))
-            behind = [np.zeros(len(part))]
+            behind, used, weights = [np.zeros(len(part))], [], []
             for start in range(width - 1, -1, -1):
-                terms = [behind[-size] + log_p[arc[start]] for size, arc in arcs.items() if start + size <= width]
+                fitting = [(size, arc[start]) for size, arc in arcs.items() if start + size <= width]
+                terms = [behind[-size] + log_p[piece] for size, piece in fitting]
                 behind.append(_log_sum(terms))
-                for (size, arc), term in zip([a for a in arcs.items() if start + a[0] <= width], terms):
-                    counts += np.bincount(arc[start] % len(counts), np.exp(term + ahead[start] - ahead[-1]), len(counts))
+                used.extend(piece for _, piece in fitting)
+                weights.extend(np.exp(term + ahead[start] - ahead[-1]) for term in terms)
+            counts += np.bincount(np.concatenate(used) % len(counts), np.concatenate(weights), len(counts))
         return counts[:-1]
 
 
+def _arcs_by_word(arcs: dict[int, np.ndarray], n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Start, end and piece of the arcs that each of ``n`` words really has."""
+    for word in range(n):
+        found = [(np.flatnonzero(arc[:, word] >= 0), size, arc[:, word]) for size, arc in arcs.items()]
+        yield (
+            np.concatenate([start for start, _, _ in found]),
+            np.concatenate([start + size for start, size, _ in found]),
+            np.concatenate([arc[start] for start, _, arc in found]),
+        )
+
+
+def _sums_along(start: np.ndarray, end: np.ndarray, log_p: np.ndarray, width: int) -> np.ndarray:
+    """For each place, the log of the total probability of all ways to it from place 0."""
+    order, ways = np.argsort(end, kind="stable"), [0.0] + [-math.inf] * width
+    for a, b, p in zip(start[order].tolist(), end[order].tolist(), log_p[order].tolist()):
+        new, old = ways[a] + p, ways[b]
+        if new > old:
+            new, old = old, new
+        ways[b] = old + math.log1p(math.exp(new - old)) if old > -math.inf else old
+    return np.array(ways)
+
+
 def vocabulary_pieces(model_file: str) -> Pieces:
     """Pieces and scores of an existing SentencePiece vocabulary."""
     import sentencepiece
