@@ -52,20 +52,27 @@ def best_boundaries(counts: dict[int, int], buckets: int) -> list[int]:
     return ends[::-1]
 
 
-def sequences(length: Column, max_tokens: int = MAX_TOKENS) -> Column:
+def sequences(length: Column, max_tokens: int = MAX_TOKENS, content: Column | None = None) -> Column:
     """Array of (part, start, n_tokens) that cuts a text of ``length`` tokens into parts of ``max_tokens`` at most.
 
-    A null or zero length gives no part.
+    A null or zero length gives no part.  ``content`` (binary, one byte a token) is cut along, as a fourth field.
     """
     parts = F.when(length > 0, F.sequence(F.lit(0), F.ceil(length / max_tokens).cast("int") - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(
-        parts,
-        lambda p: F.struct(
-            p.alias("part"),
-            (p.cast("long") * max_tokens).alias("start"),
-            F.least(F.lit(max_tokens), length - p.cast("long") * max_tokens).cast("int").alias("n_tokens"),
-        ),
-    )
+
+    def cut(whole: Column | None) -> Column:
+        slices = [] if whole is None else [lambda p: F.substring(whole, p * max_tokens + 1, F.lit(max_tokens)).alias("content")]
+        return F.transform(
+            parts,
+            lambda p: F.struct(
+                p.alias("part"),
+                (p.cast("long") * max_tokens).alias("start"),
+                F.least(F.lit(max_tokens), length - p.cast("long") * max_tokens).cast("int").alias("n_tokens"),
+                *[s(p) for s in slices],
+            ),
+        )
+
+    # Bound by a lambda, so that the content is worked out once and not for every part.
+    return cut(None) if content is None else F.flatten(F.transform(F.array(content), cut))
 
 
 def pack(
@@ -75,15 +82,18 @@ def pack(
     max_tokens: int = MAX_TOKENS,
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
+    content: Column | None = None,
 ) -> DataFrame:
     """One row per sequence: the ``keep`` columns, part, start, n_tokens, bucket (its padded length) and batch.
 
+    With ``content``, the texts as binary with one byte a token, each row ends with its own bytes.
+
     A text longer than ``max_tokens`` becomes several sequences, so every token is packed
     exactly once; a text without tokens has none.  A batch holds sequences of one bucket,
     ``batch_tokens // bucket`` of them (one at least); only a bucket's last batch may hold fewer.
     Repeated rows are packed as often as they occur.
     """
-    parts = texts.select(*keep, F.explode(sequences(length, max_tokens)).alias("_sequence"))
+    parts = texts.select(*keep, F.explode(sequences(length, max_tokens, content)).alias("_sequence"))
     parts = stored(parts.select(*keep, "_sequence.*"), "sequences")
     counts = {r["n_tokens"]: r["n"] for r in parts.groupBy("n_tokens").agg(F.count("*").alias("n")).collect()}
     ends = best_boundaries(counts, buckets)
@@ -96,6 +106,7 @@ def pack(
     before = sizes.select("bucket", "_shard", earlier.alias("_before"))
     order = Window.partitionBy("bucket", "_shard").orderBy(*keep, "part")
     numbered = placed.withColumn("_place", F.row_number().over(order)).join(before, ["bucket", "_shard"])
-    per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket")))
+    per_batch = F.greatest(F.lit(1), F.floor(F.try_divide(F.lit(batch_tokens), F.col("bucket"))))
     batch = F.floor((F.col("_before") + F.col("_place") - 1) / per_batch)
-    return numbered.select(*keep, "part", "start", "n_tokens", "bucket", batch.alias("batch"))
+    own = [] if content is None else ["content"]
+    return numbered.select(*keep, "part", "start", "n_tokens", "bucket", batch.alias("batch"), *own)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyfx.llm import html_text, language, likelihood, lines, neighbours, packing, quality, simhash, subwords, toxicity
+from tallyfx.llm import queries
 from tallyfx.llm.queries import vocabulary_file
 
 ODD_TEXTS = [None, "", " \n\t", "word", "naïve ▁ café\n\n  𝔘nicode  ", "a" * 5000, "same text twice here", "same text twice here"]
@@ -98,8 +99,8 @@ def test_subwords_decode_to_the_same_text_and_vary_with_the_seed():
     for text in [t for t in ODD_TEXTS if t] + made_up_texts(20):
         for codec in (plain, one, two):
             assert codec.decode(codec.encode(text)) == text
-        for chunk in (" " + text).replace(" ", "\0 ").split("\0")[1:]:
-            assert plain._whole(chunk) in (None, plain._merge(chunk, iter(())))
+        for skips in ((), (0,), (1, 2), (0, 3)):
+            assert plain._merge_short(text[:400], iter(skips)) == plain._merge_long(text[:400], iter(skips))
         if subwords.SPACE not in text:
             assert plain.encode(text).tolist() == model.encode(text)
     text = " ".join(made_up_texts(5))
@@ -121,6 +122,14 @@ def test_dropout_cuts_each_use_of_a_word_on_its_own():
     assert len(pieces) == pytest.approx(20_000 * 1.1 + 1, abs=200)
 
 
+def test_long_words_are_followed_as_short_ones(monkeypatch):
+    pieces = likelihood.Pieces({b" a": -1.0, b"ab": -2.0, b"b": -3.0, b" ab": -4.0, b"abb": -5.0})
+    words = [b"abba" * 6, b"a", b"zabz"]
+    plain = pieces.log_likelihood(words), pieces.expected_counts(words)
+    monkeypatch.setattr(likelihood, "LONG_WORD", 3)
+    assert np.allclose(plain[0], pieces.log_likelihood(words)) and np.allclose(plain[1], pieces.expected_counts(words))
+
+
 def test_lattice_sums_all_spellings():
     pieces = likelihood.Pieces({b" a": -1.0, b"ab": -2.0, b"b": -3.0, b" ab": -4.0, b"abb": -5.0})
     p = dict(zip(pieces.names, np.exp(pieces.log_p)))
@@ -268,3 +277,51 @@ def test_packing_loses_no_token_and_pads_least(spark):
     counts = {1: 10, 2: 1, 5: 4, 9: 5, 10: 5}
     padded = lambda ends: sum(n * min(e for e in ends if e >= size) for size, n in counts.items())
     assert padded(packing.best_boundaries(counts, 3)) == min(padded((a, b, 10)) for a in counts for b in counts)
+
+
+def test_packed_content_puts_the_texts_together_again(spark):
+    texts = ["é" * 3000, "short", "", None, "a b " * 2000]
+    docs = documents(spark, texts).select("doc_id", "text")
+    rows = packing.pack(docs, F.octet_length("text"), ["doc_id"], content=F.encode("text", "UTF-8")).collect()
+    assert all(len(r["content"]) == r["n_tokens"] for r in rows)
+    for i, text in enumerate(texts):
+        parts = sorted((r["start"], bytes(r["content"])) for r in rows if r["doc_id"] == i)
+        assert b"".join(part for _, part in parts) == (text or "").encode()
+
+
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double, component_id string"
+
+
+@pytest.fixture(scope="module")
+def made_up_tables(spark, tmp_path_factory):
+    """Folders with an empty set of tables, and one with nulls, repeats, a word of 300,000 letters and clashing columns."""
+    folders = []
+    common = [(i, t, ["en", "fr"][i % 2], "s", len(t), 0.5, "x") for i, t in enumerate(made_up_texts(60, 5))]
+    odd = [(None, None, None, None, None, None, None), (None, "no id", "en", None, 5, None, None), (70, "", "en", "s", 0, 1.0, "y")] * 2
+    for rows in ([], common + common[:5] + odd + [(71, "x" * 300_000, "en", "s", 300_000, 0.0, "z")]):
+        folder = tmp_path_factory.mktemp("tables")
+        spark.createDataFrame(rows, COLUMNS).write.parquet(str(folder / "documents.parquet"))
+        labels = [(r[0], i % 2, int(i % 5 == 0)) for i, r in enumerate(rows[:60])]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(folder / "labels.parquet"))
+        pages = [(1, "u", "<p>made up</p>", "t"), (None, None, None, None)] if rows else []
+        spark.createDataFrame(pages, "page_id long, url string, html string, text string").write.parquet(str(folder / "pages.parquet"))
+        folders.append((str(folder), len(rows), len(pages)))
+    return folders
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.document_toxicity, queries.document_likelihood, queries.document_quality, queries.document_pieces, queries.document_copies,
+        queries.documents_without_boilerplate, queries.document_language, queries.page_text, queries.packed_documents, corpus_pipeline.run,
+    ],
+)
+def test_jobs_take_empty_and_odd_tables(spark, made_up_tables, job):
+    for folder, n_docs, n_pages in made_up_tables:
+        found = job(spark, folder).collect()
+        if job is queries.page_text:
+            assert len(found) == n_pages
+        elif job not in (queries.packed_documents, corpus_pipeline.run):
+            assert len(found) == n_docs
+        elif not n_docs:
+            assert not found
