@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyfx.llm import lines, quality, queries, simhash, toxicity
+from tallyfx.llm import lines, packing, quality, queries, simhash, toxicity
 from tallyfx.llm.stored import stored
 from tallyfx.sources.tables import source_path
 
@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token-budget batches of the documents that are left."""
-    return queries.packed(docs)
+    """Token-budget batches of the documents that are left, each sequence with its UTF-8 bytes."""
+    return packing.pack(docs, F.octet_length("text"), ["doc_id"], content=F.encode("text", "UTF-8"))
 
 
 STAGES = [
