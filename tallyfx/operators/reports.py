@@ -7,11 +7,11 @@ aggregates that Spark combines partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import utc_date
-from tallyfx.functions.money import MONEY
+from tallyfx.functions.money import MONEY, money_sum
 from tallyfx.operators.alerts import LONG_LIMIT, SHORT_LIMIT
 
 PERCENTILE_ACCURACY = 10_000
@@ -119,3 +119,74 @@ def volatility_limits(
         .withColumn("rolling_std_usd", std)
         .withColumn("volatility_limit_usd", F.col("rolling_std_usd") * F.lit(float(deviations)))
     )
+
+
+def counterparty_exposure(confirmed: DataFrame) -> DataFrame:
+    """Each counterparty's share of a currency's confirmed flows; NULL counterparties and currencies are groups."""
+
+    def flow(side: str) -> Column:
+        return money_sum(F.when(F.col("side") == side, F.col("usd_equivalent")))
+
+    parties = confirmed.groupBy("currency", "counterparty").agg(
+        flow("BUY").alias("bought_usd"), flow("SELL").alias("sold_usd"), F.count("*").alias("trade_count")
+    )
+    gross = (F.col("bought_usd") + F.col("sold_usd")).cast("double")
+    totals = confirmed.where(F.col("side").isin("BUY", "SELL")).groupBy(F.col("currency").alias("of")).agg(money_sum("usd_equivalent").alias("total"))
+    return parties.join(totals, F.col("currency").eqNullSafe(F.col("of")), "left").select(
+        "currency",
+        "counterparty",
+        "bought_usd",
+        "sold_usd",
+        (F.col("bought_usd") - F.col("sold_usd")).cast(MONEY).alias("net_usd"),
+        "trade_count",
+        F.try_divide(gross, F.col("total").cast("double")).alias("gross_share"),
+    )
+
+
+def dynamic_limit_breaches(positions: DataFrame, rows: int = 365, long_limit=LONG_LIMIT, short_limit=SHORT_LIMIT) -> DataFrame:
+    """Closings beyond the 5th or 95th percentile of the currency's ``rows`` closings before them.
+
+    A percentile is the smallest closing that at least that share of them does
+    not exceed.  Rows with a shorter past have no limits and are left out.
+    """
+    past = Window.partitionBy("currency").orderBy("snapshot_date").rowsBetween(-rows, -1)
+    closing = F.col("closing_position_usd")
+    known = positions.where(closing.isNotNull()).withColumn("past", F.sort_array(F.collect_list(closing).over(past))).where(F.size("past") == rows)
+    limits = known.select(
+        "snapshot_date",
+        "currency",
+        "closing_position_usd",
+        F.col("past")[-(-5 * rows // 100) - 1].alias("short_limit_usd"),
+        F.col("past")[-(-95 * rows // 100) - 1].alias("long_limit_usd"),
+    )
+    side = F.when(closing > F.col("long_limit_usd"), "long").when(closing < F.col("short_limit_usd"), "short")
+    crossed = F.when(F.col("side") == "long", F.col("long_limit_usd")).otherwise(F.col("short_limit_usd"))
+    return (
+        limits.withColumn("side", side)
+        .where(F.col("side").isNotNull())
+        .withColumn("breach_amount", (closing - crossed).cast(MONEY))
+        .withColumn("breaks_global_limit", (closing > F.lit(long_limit)) | (closing < F.lit(short_limit)))
+    )
+
+
+def desk_dashboard(
+    positions: DataFrame, breaks: DataFrame, late_by_currency: DataFrame, alert_events: DataFrame, long_limit=LONG_LIMIT, short_limit=SHORT_LIMIT
+) -> DataFrame:
+    """One row per currency: where it stands now, and its history of exposure, stale days, breaks, late trades and alerts."""
+    closing = F.col("closing_position_usd")
+    latest = positions.groupBy("currency").agg(F.max_by(F.struct("snapshot_date", "closing_position_usd"), "snapshot_date").alias("last"))
+    state = (
+        F.when(closing > F.lit(long_limit), "long").when(closing < F.lit(short_limit), "short").when(closing.isNotNull(), "within")
+    )
+    now = latest.select("currency", F.col("last.snapshot_date").alias("as_of_date"), "last.closing_position_usd").withColumn("limit_state", state)
+    parts = [
+        exposure_days(positions, long_limit, short_limit).select("currency", "days_long", "days_short"),
+        stale_day_stats(positions),
+        breaks.groupBy("currency").agg(F.countDistinct("snapshot_date").alias("break_days")),
+        late_by_currency.select("currency", "late_trade_count", "net_nop_impact_usd"),
+        alert_events.groupBy("currency").agg(F.count("*").alias("alerts_logged"), F.max("triggered_at").alias("last_alert_at")),
+    ]
+    for part in parts:
+        now = now.join(part, "currency", "left")
+    counts = ["days_long", "days_short", "zero_trade_days", "longest_zero_run", "break_days", "late_trade_count", "alerts_logged"]
+    return now.fillna(0, counts).withColumn("net_nop_impact_usd", F.coalesce("net_nop_impact_usd", F.lit(0)).cast(MONEY))

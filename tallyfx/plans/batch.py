@@ -173,6 +173,24 @@ def volatility_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.volatility_limits(BatchBuild(spark, source_dir).positions)
 
 
+def counterparty_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed flows per currency and counterparty, and each one's share."""
+    return rp.counterparty_exposure(BatchBuild(spark, source_dir).latest_versions.where(F.col("status") == "confirmed"))
+
+
+def dynamic_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closings outside the limits that each currency's own past year sets."""
+    return rp.dynamic_limit_breaches(BatchBuild(spark, source_dir).positions)
+
+
+def desk_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The desk's monitoring table; positions are published first, as most of it reads them."""
+    build = BatchBuild(spark, source_dir)
+    positions = TableStore.fresh(spark, "dashboard").replace(build.positions, "computed_positions")
+    breaks = rc.reconciliation(positions, build.staged_snapshots)
+    return rp.desk_dashboard(positions, breaks, tr.late_impact_by_currency(build.late), build.source("alert_events"))
+
+
 # -- alerts --------------------------------------------------------------------
 AS_OF = "2024-12-31"
 RUN_CLOCK = "2024-12-31 18:00:00"
@@ -506,6 +524,16 @@ def eod_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return lg.eod_snapshots(LedgerBuild(spark, source_dir).entries, LEDGER_FIRST_DAY, LEDGER_LAST_DAY)
 
 
+def eod_correction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-of-day positions as reported, against those with all later corrections."""
+    return lg.eod_correction_audit(LedgerBuild(spark, source_dir).entries, LEDGER_FIRST_DAY, LEDGER_LAST_DAY)
+
+
+def dead_letter_triage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trades with dead letters, and which of them need a resend."""
+    return lg.dead_letter_triage(LedgerBuild(spark, source_dir).ledger)
+
+
 def freeze_closed_days(spark: SparkSession, source_dir: str, store: TableStore, last_closed_day: str) -> DataFrame:
     """Append the end-of-day positions of closed days that ``store``'s record lacks; returns the record.
 

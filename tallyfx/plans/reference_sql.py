@@ -536,8 +536,7 @@ FROM checked WHERE reason IS NOT NULL"""
 
 LEDGER_ENTRIES_SQL = _with(*_LEDGER) + "SELECT * FROM entries"
 
-LEDGER_TRADE_STATE_SQL = _with(LANDED, CHECKED, VERSIONS) + """
-SELECT trade_ref, event_id AS last_event_id, publish_time AS last_publish_time, booked,
+_TRADE_STATE = """SELECT trade_ref, event_id AS last_event_id, publish_time AS last_publish_time, booked,
        CASE WHEN booked THEN v_date END AS trade_date, CASE WHEN booked THEN v_ccy END AS currency,
        CASE WHEN booked THEN v_side END AS side,
        CASE WHEN booked THEN CAST(amt AS DECIMAL(24,4)) END AS amount_local,
@@ -546,6 +545,8 @@ SELECT trade_ref, event_id AS last_event_id, publish_time AS last_publish_time,
 FROM (SELECT *, row_number() OVER (PARTITION BY trade_ref ORDER BY publish_time DESC, event_id DESC) AS rn FROM signed)
 WHERE rn = 1"""
 
+LEDGER_TRADE_STATE_SQL = _with(LANDED, CHECKED, VERSIONS) + _TRADE_STATE
+
 LIVE_POSITIONS_SQL = _with(*_LEDGER) + """
 SELECT currency, CAST(coalesce(sum(signed_usd), 0) AS DECIMAL(20,2)) AS position_usd,
        CAST(count(*) AS BIGINT) AS entry_count
@@ -638,6 +639,68 @@ SELECT k.snapshot_date, k.currency, k.closing_position_usd AS closing_as_known,
 FROM positions_k k JOIN positions p ON p.snapshot_date = k.snapshot_date AND p.currency = k.currency
 WHERE k.snapshot_date <= DATE '2024-06-30'"""
 
+# -- monitoring reports -------------------------------------------------------------
+COUNTERPARTY_EXPOSURE_SQL = _with(STAGED, NEWEST, LATEST) + """,
+parties AS (
+  SELECT currency, counterparty,
+         coalesce(sum(usd_equivalent) FILTER (WHERE side = 'BUY'), 0) AS bought,
+         coalesce(sum(usd_equivalent) FILTER (WHERE side = 'SELL'), 0) AS sold, count(*) AS n
+  FROM latest WHERE status = 'confirmed' GROUP BY currency, counterparty)
+SELECT currency, counterparty, CAST(bought AS DECIMAL(20,2)) AS bought_usd, CAST(sold AS DECIMAL(20,2)) AS sold_usd,
+       CAST(bought - sold AS DECIMAL(20,2)) AS net_usd, CAST(n AS BIGINT) AS trade_count,
+       CAST(bought + sold AS DOUBLE) / nullif(CAST(sum(bought + sold) OVER (PARTITION BY currency) AS DOUBLE), 0) AS gross_share
+FROM parties"""
+
+DYNAMIC_LIMIT_BREACHES_SQL = _with(*_CHAIN) + """,
+limits AS (
+  SELECT snapshot_date, currency, closing_position_usd AS closing, count(*) OVER w AS n,
+         list_sort(list(closing_position_usd) OVER w) AS past
+  FROM positions WHERE closing_position_usd IS NOT NULL
+  WINDOW w AS (PARTITION BY currency ORDER BY snapshot_date ROWS BETWEEN 365 PRECEDING AND 1 PRECEDING)),
+sided AS (SELECT *, past[19] AS short_limit, past[347] AS long_limit FROM limits WHERE n = 365)
+SELECT snapshot_date, currency, closing AS closing_position_usd, short_limit AS short_limit_usd, long_limit AS long_limit_usd,
+       CASE WHEN closing > long_limit THEN 'long' ELSE 'short' END AS side,
+       CAST(closing - CASE WHEN closing > long_limit THEN long_limit ELSE short_limit END AS DECIMAL(20,2)) AS breach_amount,
+       closing > 2000000 OR closing < -1500000 AS breaks_global_limit
+FROM sided WHERE closing > long_limit OR closing < short_limit"""
+
+DEAD_LETTER_TRIAGE_SQL = _with(LANDED, CHECKED, VERSIONS, f"state AS ({_TRADE_STATE})") + """,
+trades AS (
+  SELECT trade_ref, count(*) FILTER (WHERE reason IS NOT NULL) AS dead,
+         max(publish_time) FILTER (WHERE reason IS NOT NULL) AS last_dead,
+         max(publish_time) FILTER (WHERE reason IS NULL) AS last_valid
+  FROM checked GROUP BY trade_ref)
+SELECT t.trade_ref, CAST(dead AS BIGINT) AS dead_letters, last_dead AS last_dead_at, last_valid AS last_valid_at,
+       CASE WHEN last_valid IS NULL THEN 'missing' WHEN last_valid < last_dead THEN 'outdated' ELSE 'superseded' END AS state,
+       s.signed_usd AS booked_usd
+FROM trades t LEFT JOIN state s ON s.trade_ref = t.trade_ref WHERE dead > 0"""
+
+EOD_CORRECTION_AUDIT_SQL = _with(*_LEDGER, EOD) + """
+SELECT k.eod_date, k.currency, k.eod_position_usd AS reported_usd,
+       CAST(coalesce(sum(e.signed_usd), 0) AS DECIMAL(20,2)) AS corrected_usd,
+       CAST(coalesce(sum(e.signed_usd), 0) - k.eod_position_usd AS DECIMAL(20,2)) AS restatement_usd,
+       CAST(count(*) FILTER (WHERE e.publish_time > CAST(CAST(k.eod_date AS VARCHAR) || ' 18:00:00+00' AS TIMESTAMPTZ)) AS BIGINT) AS late_entries
+FROM eod k LEFT JOIN entries e ON e.currency = k.currency AND e.trade_date <= k.eod_date
+GROUP BY k.eod_date, k.currency, k.eod_position_usd"""
+
+DESK_DASHBOARD_SQL = _with(*_RECON_CHAIN, LATE, _zero_runs("positions", "true")) + """,
+last AS (SELECT currency, max(snapshot_date) AS as_of,
+           count(*) FILTER (WHERE closing_position_usd > 2000000) AS days_long,
+           count(*) FILTER (WHERE closing_position_usd < -1500000) AS days_short FROM positions GROUP BY currency),
+closing AS (SELECT l.currency, p.closing_position_usd AS c FROM last l JOIN positions p ON p.currency = l.currency AND p.snapshot_date = l.as_of),
+idle AS (SELECT currency, sum(streak_length) AS days, max(streak_length) AS longest FROM runs GROUP BY currency),
+broken AS (SELECT currency, count(DISTINCT snapshot_date) AS days FROM recon GROUP BY currency),
+tardy AS (SELECT currency, count(*) AS n, sum(net_nop_impact_usd) AS usd FROM late GROUP BY currency),
+alerts AS (SELECT currency, count(*) AS n, max(triggered_at) AS at FROM alert_events GROUP BY currency)
+SELECT l.currency, l.as_of AS as_of_date, c.c AS closing_position_usd,
+       CASE WHEN c.c > 2000000 THEN 'long' WHEN c.c < -1500000 THEN 'short' WHEN c.c IS NOT NULL THEN 'within' END AS limit_state,
+       CAST(l.days_long AS BIGINT) AS days_long, CAST(l.days_short AS BIGINT) AS days_short,
+       CAST(coalesce(i.days, 0) AS BIGINT) AS zero_trade_days, CAST(coalesce(i.longest, 0) AS BIGINT) AS longest_zero_run,
+       CAST(coalesce(b.days, 0) AS BIGINT) AS break_days, CAST(coalesce(t.n, 0) AS BIGINT) AS late_trade_count,
+       CAST(coalesce(t.usd, 0) AS DECIMAL(20,2)) AS net_nop_impact_usd, CAST(coalesce(a.n, 0) AS BIGINT) AS alerts_logged, a.at AS last_alert_at
+FROM last l JOIN closing c ON c.currency = l.currency LEFT JOIN idle i ON i.currency = l.currency
+LEFT JOIN broken b ON b.currency = l.currency LEFT JOIN tardy t ON t.currency = l.currency LEFT JOIN alerts a ON a.currency = l.currency"""
+
 # -- streams, stated as their final tables ------------------------------------------
 INGEST_LEDGER_SQL = _with(LANDED) + """
 SELECT message_id, event_id, event_type, trade_ref, publish_time, landed_at, payload FROM landed"""

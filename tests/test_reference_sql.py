@@ -111,3 +111,19 @@ def test_stream_final_tables_match_reference(spark, request, which, name):
     source_dir = request.getfixturevalue(which)
     job, sql = STREAMS[name]
     assert_matches_sql(job(spark, source_dir), source_dir, sql)
+
+REPORTS = {
+    "counterparty_exposure": (batch.counterparty_exposure, ref.COUNTERPARTY_EXPOSURE_SQL),
+    "dynamic_limit_breaches": (batch.dynamic_limit_breaches, ref.DYNAMIC_LIMIT_BREACHES_SQL),
+    "desk_dashboard": (batch.desk_dashboard, ref.DESK_DASHBOARD_SQL),
+    "eod_correction_audit": (batch.eod_correction_audit, ref.EOD_CORRECTION_AUDIT_SQL),
+    "dead_letter_triage": (batch.dead_letter_triage, ref.DEAD_LETTER_TRIAGE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_monitoring_reports_match_reference(spark, request, which, name):
+    source_dir = request.getfixturevalue(which)
+    job, sql = REPORTS[name]
+    assert_matches_sql(job(spark, source_dir), source_dir, sql)
