@@ -3,7 +3,7 @@
 Each block of text passes points for its length and commas to the elements around it,
 fewer with every step up, and links cost points.  The container with the most points is
 the article.  Beside an <article> or <main>, siblings that score or read like a part of it are
-kept too; elsewhere all text is that does not consist of links.
+kept too.  A page without them keeps all text that does not consist of links.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ PARTS = frozenset(
 #: What follows these in a name is said of the layout around the element.
 MODIFIERS = frozenset("has with without no not".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-FORM_CHARS = 200
+#: A block with so many characters outside links reads like part of an article.
+SENTENCE_CHARS = 50
 STEPS_UP = 4
 SIBLING_SHARE = 0.2
 ARTICLE_POINTS = 2.0
@@ -97,7 +98,7 @@ class _Tree(HTMLParser):
         self._silence_noise()
 
     def _silence_noise(self) -> None:
-        """Silence elements named as noise and short forms, but none that wraps an article or most of the page's text."""
+        """Silence forms and elements named as noise, but none that wraps an article or all that reads like one."""
         doubtful = [e for e in self.elements if e.noise or e.tag == "form"]
         if not doubtful:
             return
@@ -111,11 +112,10 @@ class _Tree(HTMLParser):
         for element in doubtful:
             if element in holds or element.tag in ("html", "body", "article", "main"):
                 continue
+            element.silent = True
             most = 2 * chars[element] > chars[self.root] and self.root not in holds
-            if element.noise:
-                element.silent = not most or not REMARKS.isdisjoint(element.noise)
-            else:
-                element.silent = not most and chars[element] < FORM_CHARS
+            if most and REMARKS.isdisjoint(element.noise):
+                element.silent = any(len(words) - linked >= SENTENCE_CHARS for _, words, linked in _blocks(self.root))
 
     def _close(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
         node = self.at
@@ -220,18 +220,29 @@ def main_text(html: str | None) -> str:
         if node.tag in ("article", "main"):
             best = node
         node = node.parent
-    if best.parent is not None and best.tag not in ("article", "main"):
-        for part in best.parent.parts:
-            if isinstance(part, Element) and part is not best and part.links() > MOST_LINKED:
-                part.silent = True
-        found = _blocks(best.parent)
-        return "\n".join(words for owner, words, linked in found if owner is not best.parent or linked <= MOST_LINKED * len(words))
+    if best.tag not in ("article", "main"):
+        _silence_links(root, best)
+        return "\n".join(words for _, words, linked in _blocks(root) if linked <= MOST_LINKED * len(words))
     kept = [best]
     if best.parent is not None:
         kept = [e for e in best.parent.parts if isinstance(e, Element) and not e.silent and (e is best or _belongs(e, best))]
     return "\n".join(words for part in kept for _, words, _ in _blocks(part))
 
 
+def _silence_links(top: Element, best: Element) -> None:
+    """Silence the outermost elements below ``top`` that mostly consist of links, but none that holds ``best``."""
+    around, waiting = set(), [top]
+    while best is not None:
+        around.add(best)
+        best = best.parent
+    while waiting:
+        for part in waiting.pop().parts:
+            if isinstance(part, Element) and not part.silent and part.tag in BLOCKS:
+                part.silent = part not in around and part.links() > MOST_LINKED
+                if not part.silent:
+                    waiting.append(part)
+
+
 def _belongs(sibling: Element, best: Element) -> bool:
     if sibling.links() > MOST_LINKED or not sibling.chars:
         return False

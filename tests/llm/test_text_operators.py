@@ -279,6 +279,24 @@ def test_packing_loses_no_token_and_pads_least(spark):
     assert padded(packing.best_boundaries(counts, 3)) == min(padded((a, b, 10)) for a in counts for b in counts)
 
 
+PARAGRAPH = "The river rose all night, and by the morning, the lower town was under water."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<div class="row"><div class="col"><p>{PARAGRAPH}</p></div></div>' * 2, f"{PARAGRAPH}\n{PARAGRAPH}"),
+        (f'<div><p>{PARAGRAPH}</p></div><div class="sidebar">{f"<p>{PARAGRAPH}</p>" * 5}</div>', PARAGRAPH),
+        (f"<div><p>{PARAGRAPH}</p><form>{f'<p>Tell us, {PARAGRAPH}</p>' * 5}</form></div>", PARAGRAPH),
+        (f'<a href="/">Home</a><form class="widget"><div><p>{PARAGRAPH}</p></div></form>', PARAGRAPH),
+        (f'<ul><li><a href="/a">One, {PARAGRAPH}</a></li></ul><div><p>{PARAGRAPH}</p></div>', PARAGRAPH),
+    ],
+    ids=["split article", "long sidebar", "long form", "page in a form", "list of links"],
+)
+def test_pages_without_article_tags(page, text):
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == text
+
+
 def test_packed_content_puts_the_texts_together_again(spark):
     texts = ["é" * 3000, "short", "", None, "a b " * 2000]
     docs = documents(spark, texts).select("doc_id", "text")
