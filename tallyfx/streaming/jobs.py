@@ -8,8 +8,8 @@ replaying a micro-batch after a failure or restart writes nothing new.
   a ``max`` per trade over the table and the batch, so batch order and
   replays cannot change the result.
 * ``stream_alerts``: keeps all detections, replays the cooldown for the keys
-  a batch touched, appends new firings to the alert log once and upserts the
-  cooldown state.
+  a batch touched, appends new firings and withdrawals to the alert log once
+  and upserts the cooldown state.
 """
 
 from __future__ import annotations
@@ -52,6 +52,14 @@ def stream_latest_versions(
 
 
 # -- alerting ------------------------------------------------------------------
+def logged_alerts(store: TableStore) -> DataFrame | None:
+    """The alerts of the streamed log that stand: logged, and not withdrawn since."""
+    log = store.read_log("alert_events")
+    if log is None:
+        return None
+    return log.groupBy(*ALERT_EVENTS.fieldNames()).agg(F.sum("change").alias("n")).where("n > 0").drop("n")
+
+
 def stream_alerts(
     spark: SparkSession,
     candidates_path: str,
@@ -67,7 +75,8 @@ def stream_alerts(
     over the whole history of the keys the batch touched, so late or
     out-of-order files give the same firings as one pass over everything;
     publish ``alerts_fired``; append to ``alert_events`` the firings not yet
-    logged; publish ``alert_state`` as the last firing per key.
+    logged (change 1) and withdraw those that a late file has overturned
+    (change -1); publish ``alert_state`` as the last firing per key.
     """
     key = al.KEY
 
@@ -87,12 +96,12 @@ def stream_alerts(
         kept = None if previous is None else previous.join(touched, key, "left_anti")
         fired = store.replace(fired_now if kept is None else kept.unionByName(fired_now), "alerts_fired")
 
-        log = store.read_log("alert_events", ALERT_EVENTS)
-        new_rows = fired if log is None else fired.join(
-            log.select("triggered_at", *key), ["triggered_at", *key], "left_anti"
-        )
-        pending = store.replace(new_rows.select(*ALERT_EVENTS.fieldNames()), "alert_log_pending")
-        store.append(pending, "alert_events")
+        logged, now = logged_alerts(store), fired_now.select(*ALERT_EVENTS.fieldNames())
+        changes = now.withColumn("change", F.lit(1))
+        if logged is not None:
+            before = logged.join(touched, key, "left_semi").select(*now.columns)
+            changes = now.exceptAll(before).withColumn("change", F.lit(1)).unionByName(before.exceptAll(now).withColumn("change", F.lit(-1)))
+        store.append(store.replace(changes, "alert_log_pending"), "alert_events")
         store.replace(fired.groupBy(*key).agg(F.max("triggered_at").alias("last_triggered_at")), "alert_state")
 
     stream = read_files(spark, candidates_path, ALERT_CANDIDATES, **reading)

@@ -61,5 +61,6 @@ def test_alert_stream_matches_replay(spark, sf001, reverse):
     fired = store.read("alerts_fired").select("alert_type", "currency", "triggered_at")
     want = al.cooldown_replay(read_source(spark, sf001, "alert_candidates"))
     assert rows_of(fired) == rows_of(want)
-    log_keys = store.read_log("alert_events").select("alert_type", "currency", "triggered_at")
-    assert log_keys.count() == log_keys.distinct().count()
+    # The log agrees with the fired alerts, though late files overturned some that it had.
+    assert rows_of(jobs.logged_alerts(store).select(*store.read("alerts_fired").columns)) == rows_of(store.read("alerts_fired"))
+    assert (store.read_log("alert_events").where("change < 0").count() > 0) == reverse
