@@ -1,17 +1,19 @@
 """Data-quality checks, the blotter profile and schema drift.
 
-A check is a DataFrame of violating rows; empty means pass.  The suite writes
-the violating rows of all checks in one Spark job (a union, each row kept as
-JSON text beside its check) and counts the summary from that small table, so
-the checked relations are scanned once and failures stay open to inspection.
+A check is a DataFrame of violating rows; empty means pass.  The suite reads
+each relation once for all its row checks, and once more for a key that must
+be unique.  It writes the violating rows in one Spark job, each as JSON text
+beside its check, and counts the summary from that small table, so failures
+stay open to inspection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +22,14 @@ from tallyfx.functions.money import differs
 INT32_MAX = 2_147_483_647
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
+def is_null(column: str) -> Column:
+    """True for rows whose ``column`` is NULL."""
+    return F.col(column).isNull()
+
+
+def is_unaccepted(column: str, values: Sequence[str]) -> Column:
+    """True for rows whose non-NULL ``column`` is outside ``values``, compared as exact text."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(list(values))
 
 
 def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,112 +40,67 @@ def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return present.groupBy(*columns).count().where(F.col("count") > 1)
 
 
-def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Rows whose non-NULL ``column`` is outside ``values``, compared as exact text."""
-    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-
-
 @dataclass(frozen=True)
 class Check:
+    """A check of ``relation``: rows where ``fails`` is true violate it; without it, the columns must be unique."""
+
     relation: str
     column_name: str
     test: str
-    violations: DataFrame
-
-    @property
-    def name(self) -> str:
-        column = self.column_name.replace(",", "_")
-        return f"{self.relation}__{column}__{self.test}"
-
-
-def standard_checks(relations: dict[str, DataFrame]) -> list[Check]:
+    fails: Column | None = None
+
+
+NOT_NULL = [
+    ("stage_trades", ["trade_ref", "trade_date", "ingested_at"]),
+    ("stage_snapshots", ["snapshot_date", "currency", "closing_position_usd"]),
+    ("latest_trade_versions", ["trade_ref"]),
+    ("confirmed_trades", ["trade_ref", "trade_date"]),
+    ("daily_trade_flows", ["trade_date"]),
+    ("reconciliation", ["divergence_usd"]),
+]
+UNIQUE = [("latest_trade_versions", "trade_ref"), ("confirmed_trades", "trade_ref"), ("stage_snapshots", "snapshot_date,currency")]
+ACCEPTED = [
+    ("latest_trade_versions", "status", ["confirmed", "pending", "reversed"]),
+    ("confirmed_trades", "status", ["confirmed"]),
+    ("stage_trades", "side", ["BUY", "SELL"]),
+]
+
+
+def standard_checks() -> list[Check]:
     """The project's assertions over staged, deduplicated, confirmed, flow and break relations."""
-    r = relations
-    checks: list[Check] = []
-    for relation, columns in [
-        ("stage_trades", ["trade_ref", "trade_date", "ingested_at"]),
-        ("stage_snapshots", ["snapshot_date", "currency", "closing_position_usd"]),
-        ("latest_trade_versions", ["trade_ref"]),
-        ("confirmed_trades", ["trade_ref", "trade_date"]),
-        ("daily_trade_flows", ["trade_date"]),
-        ("reconciliation", ["divergence_usd"]),
-    ]:
-        for column in columns:
-            checks.append(Check(relation, column, "not_null", check_not_null(r[relation], column)))
-    checks.append(Check("latest_trade_versions", "trade_ref", "unique", check_unique(r["latest_trade_versions"], ["trade_ref"])))
-    checks.append(Check("confirmed_trades", "trade_ref", "unique", check_unique(r["confirmed_trades"], ["trade_ref"])))
-    checks.append(
-        Check(
-            "stage_snapshots",
-            "snapshot_date,currency",
-            "unique",
-            check_unique(r["stage_snapshots"], ["snapshot_date", "currency"]),
-        )
-    )
-    checks.append(
-        Check(
-            "latest_trade_versions",
-            "status",
-            "accepted_values",
-            check_accepted_values(r["latest_trade_versions"], "status", ["confirmed", "pending", "reversed"]),
-        )
-    )
-    checks.append(
-        Check(
-            "confirmed_trades",
-            "status",
-            "accepted_values",
-            check_accepted_values(r["confirmed_trades"], "status", ["confirmed"]),
-        )
-    )
-    checks.append(
-        Check("stage_trades", "side", "accepted_values", check_accepted_values(r["stage_trades"], "side", ["BUY", "SELL"]))
-    )
-    return checks
-
-
-def summarize(checks: Sequence[Check]) -> DataFrame:
-    """One row per check: (relation, column_name, test, failing_rows, passed)."""
-    parts = [
-        c.violations.agg(F.count(F.lit(1)).alias("failing_rows")).select(
-            F.lit(c.relation).alias("relation"),
-            F.lit(c.column_name).alias("column_name"),
-            F.lit(c.test).alias("test"),
-            F.col("failing_rows").cast("long").alias("failing_rows"),
-        )
-        for c in checks
+    return [
+        *[Check(relation, c, "not_null", is_null(c)) for relation, columns in NOT_NULL for c in columns],
+        *[Check(relation, columns, "unique") for relation, columns in UNIQUE],
+        *[Check(relation, c, "accepted_values", is_unaccepted(c, values)) for relation, c, values in ACCEPTED],
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failing_rows") == 0)
 
 
-def _check_rows(checks: Sequence[Check]):
-    return [(c.relation, c.column_name, c.test) for c in checks]
-
-
-def violation_rows(checks: Sequence[Check]) -> DataFrame:
+def violation_rows(relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """All violating rows of all checks in one table: the check's key and the row as JSON text."""
-    parts = [
-        c.violations.select(
-            F.lit(c.relation).alias("relation"),
-            F.lit(c.column_name).alias("column_name"),
-            F.lit(c.test).alias("test"),
-            F.to_json(F.struct(*c.violations.columns)).alias("row"),
-        )
-        for c in checks
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def listed(rows: DataFrame, relation: str, column_name: str | Column, test: str | Column, columns: Sequence[str]) -> DataFrame:
+        row = F.to_json(F.struct(*columns)).alias("row")
+        return rows.select(F.lit(relation).alias("relation"), F.lit(column_name).alias("column_name"), F.lit(test).alias("test"), row)
+
+    parts = []
+    for name, df in relations.items():
+        by_row = [c for c in checks if c.relation == name and c.fails is not None]
+        if by_row:
+            # All checks of a row at once: an array of those it fails.
+            failed = F.array_compact(F.array(*[F.when(c.fails, F.struct(F.lit(c.column_name).alias("on"), F.lit(c.test).alias("test"))) for c in by_row]))
+            rows = df.withColumn("_failed", failed).where(F.size("_failed") > 0).withColumn("_check", F.explode("_failed"))
+            parts.append(listed(rows, name, F.col("_check.on"), F.col("_check.test"), df.columns))
+        for check in checks:
+            if check.relation == name and check.fails is None:
+                repeated = check_unique(df, check.column_name.split(","))
+                parts.append(listed(repeated, name, check.column_name, check.test, repeated.columns))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def summarize_from(violations: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The summary counted from a table of violating rows; checks without rows pass."""
     spark = violations.sparkSession
-    listed = spark.createDataFrame(_check_rows(checks), "relation string, column_name string, test string")
+    listed = spark.createDataFrame([(c.relation, c.column_name, c.test) for c in checks], "relation string, column_name string, test string")
     counts = violations.groupBy("relation", "column_name", "test").agg(F.count(F.lit(1)).alias("failing_rows"))
     return (
         listed.join(counts, ["relation", "column_name", "test"], "left")

@@ -348,18 +348,10 @@ def _relations(build: BatchBuild) -> dict[str, DataFrame]:
     }
 
 
-def run_quality_suite(relations: dict[str, DataFrame], store: TableStore | None = None) -> DataFrame:
-    """Count every check; when a store is given, keep the violating rows there.
-
-    With a store, the violating rows of all checks are written in one job
-    (each row as JSON text next to its check), and the summary is counted from
-    that table, so the relations are scanned once.  Failures are reported,
-    never raised.
-    """
-    checks = qa.standard_checks(relations)
-    if store is None:
-        return qa.summarize(checks)
-    violations = store.replace(qa.violation_rows(checks), "quality_violations")
+def run_quality_suite(relations: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Count every check and keep the violating rows in ``store``; failures are reported, never raised."""
+    checks = qa.standard_checks()
+    violations = store.replace(qa.violation_rows(relations, checks), "quality_violations")
     return store.replace(qa.summarize_from(violations, checks), "quality_summary")
 
 
