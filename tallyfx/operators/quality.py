@@ -9,6 +9,7 @@ stay open to inspection.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -148,15 +149,21 @@ def blotter_profile(staged: DataFrame, newest: DataFrame) -> DataFrame:
     return merged.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in columns])
 
 
-def schema_drift(spark: SparkSession, found: dict[str, StructType], documented: dict[str, StructType]) -> DataFrame:
+def schema_drift(spark: SparkSession, found: dict[str, list[StructType]], documented: dict[str, StructType]) -> DataFrame:
     """Differences between found and documented schemas, one row per column.
 
+    A table's files may have several schemas; where they give a column several
+    types, ``actual_type`` lists them all.
+
     Compares table metadata only (column names and Spark type names), so the
     report is built from the schemas, never from the rows.
     """
     rows = []
     for table, doc in documented.items():
-        actual = {f.name: f.dataType.simpleString() for f in found[table].fields}
+        types: dict[str, set[str]] = defaultdict(set)
+        for field in (f for schema in found[table] for f in schema.fields):
+            types[field.name].add(field.dataType.simpleString())
+        actual = {name: ", ".join(sorted(kinds)) for name, kinds in types.items()}
         expected = {f.name: f.dataType.simpleString() for f in doc.fields}
         for column, dtype in expected.items():
             if column not in actual:

@@ -24,7 +24,7 @@ from tallyfx.operators import trades as tr
 from tallyfx.plans.build import BatchBuild
 from tallyfx.sources.store import TableStore
 from tallyfx.sources.schemas import SOURCE_SCHEMAS
-from tallyfx.sources.tables import read_source, source_path
+from tallyfx.sources.tables import found_schemas, read_source, source_path
 
 
 def stage_trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the raw sources, in any of their files, that are missing, undocumented or of another type."""
-    found = {name: spark.read.option("mergeSchema", True).parquet(source_path(source_dir, name)).schema for name in RAW_TABLES}
+    found = {name: found_schemas(spark, source_path(source_dir, name)) for name in RAW_TABLES}
     documented = {name: SOURCE_SCHEMAS[name] for name in RAW_TABLES}
     return qa.schema_drift(spark, found, documented)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,25 @@ def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructT
     return spark.read.schema(declared).parquet(source_path(source_dir, name))
 
 
+def found_schemas(spark: SparkSession, path: str) -> list[StructType]:
+    """The schemas of a Parquet table's files, merged as far as their types agree.
+
+    Files whose types conflict can't be merged; the list is halved until they
+    fall apart, so agreeing files cost one pass over their footers.
+    """
+
+    def merged(files: list[str]) -> list[StructType]:
+        try:
+            return [spark.read.option("mergeSchema", True).parquet(*files).schema]
+        except (PySparkException, Py4JJavaError) as error:
+            if len(files) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+        half = len(files) // 2
+        return merged(files[:half]) + merged(files[half:])
+
+    return merged(spark.read.parquet(path).inputFiles() or [path])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV files with a declared schema, as exported by upstream systems."""
     return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)

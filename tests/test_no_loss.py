@@ -51,3 +51,14 @@ def test_a_dated_holiday_is_no_trading_day(spark):
     holidays = spark.createDataFrame(rows, "country string, currency string, holiday_name string").withColumn("holiday_date", F.to_date(F.lit("2023-12-25")))
     found = {r["currency"]: (r["is_trading_day"], r["holiday"]) for r in holiday_calendar(days, holidays).collect()}
     assert found == {"MZN": (False, "Family Day"), "ZMW": (False, "Public holiday"), "XOF": (True, None)}
+
+
+def test_files_of_conflicting_types_are_reported(spark, sf0001, tmp_path):
+    for name in batch.RAW_TABLES:
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet").limit(5).coalesce(1)
+        for _ in range(3):
+            rows.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    blotter = spark.read.parquet(f"{sf0001}/trade_blotter.parquet").limit(5)
+    blotter.withColumn("currency", F.lit(1)).write.mode("append").parquet(f"{tmp_path}/trade_blotter.parquet")
+    found = [tuple(row) for row in batch.schema_drift_report(spark, str(tmp_path)).collect()]
+    assert found == [("trade_blotter", "currency", "string", "int, string")]
