@@ -26,6 +26,7 @@ RECENT_TRADE_COUNT = 3
 STALE_WINDOW_DAYS = 15
 STALE_MIN_LENGTH = 5
 COOLDOWN_MINUTES = 30
+DAY_MICROS = 86_400_000_000
 
 ALERT_COLUMNS = ["alert_type", "currency", "payload", "message"]
 FIRED_COLUMNS = ["triggered_at", "alert_type", "currency", "payload", "message"]
@@ -276,45 +277,62 @@ def cooldown_replay(candidates: DataFrame, minutes: int = COOLDOWN_MINUTES) -> D
 
     Per (alert_type, currency) the distinct detection times fire greedily: the
     first fires, and each later one fires if it is at least ``minutes`` after
-    the last one that fired.  The rule is sequential, but a detection with no
-    other detection of its key in the ``minutes`` before it always fires, so
-    such detections cut a key's history into independent segments.  Segment
-    starts are found from per-bucket minima and maxima (buckets ``minutes``
-    wide), which aggregate before any shuffle; the fold then runs per segment,
-    on the JVM, over that segment's sorted times only.
+    the last one that fired.  The rule is sequential, but a day needs to know
+    only the last firing before it, and whatever that was, the day's first
+    firing is one of its detections up to the first that lies ``minutes`` after
+    midnight.  So every day is replayed by itself from each of these possible
+    first firings to its last firing; a short walk over the days of a key then
+    picks each day's true first firing, and the days are replayed from there.
+    No task holds more than one day's detections of a key, or one summary per day.
     """
-    width = int(minutes) * 60 * 1_000_000
-    times = candidates.select(*KEY, F.unix_micros("detected_at").alias("t")).distinct()
-    times = times.withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
-
-    buckets = times.groupBy(*KEY, "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    before = buckets.select(*KEY, (F.col("bucket") + 1).alias("bucket"), F.col("last_t").alias("prev_last"))
-    flagged = buckets.join(before, [*KEY, "bucket"], "left").withColumn(
-        "segment_start",
-        F.when(
-            F.col("prev_last").isNull() | (F.col("first_t") - F.col("prev_last") >= F.lit(width)),
-            F.col("first_t"),
-        ),
+    width = F.lit(int(minutes) * 60_000_000)
+    times = candidates.select(*KEY, F.unix_micros("detected_at").alias("t"))
+    days = times.groupBy(*KEY, F.floor(F.col("t") / F.lit(DAY_MICROS)).alias("day")).agg(
+        F.sort_array(F.collect_set("t")).alias("ts")
     )
-    ordered = Window.partitionBy(*KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    segments = flagged.select(
-        *KEY, "bucket", F.last("segment_start", ignorenulls=True).over(ordered).alias("segment")
+
+    opened = F.col("day") * F.lit(DAY_MICROS) + width
+    early = F.filter("ts", lambda t: t < opened)
+    possible = F.slice("ts", F.lit(1), F.size(early) + 1)
+    summaries = days.select(
+        *KEY,
+        "day",
+        F.transform(possible, lambda first: F.struct(first.alias("first"), _last_firing(first, width).alias("last"))).alias(
+            "runs"
+        ),
     )
 
-    grouped = (
-        times.join(segments, [*KEY, "bucket"], "inner")
-        .groupBy(*KEY, "segment")
-        .agg(F.sort_array(F.collect_list("t")).alias("ts"))
+    by_day = summaries.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("day", "runs"))).alias("days"))
+    run_type = "struct<day:bigint,first:bigint,last:bigint>"
+    walked = F.aggregate(
+        "days",
+        F.array().cast(f"array<{run_type}>"),
+        lambda taken, day: F.concat(taken, _run_after(taken, day, width).cast(f"array<{run_type}>")),
     )
-    fold = F.aggregate(
+    firsts = by_day.select(*KEY, F.explode(walked).alias("run")).select(*KEY, "run.day", "run.first")
+
+    fired = F.aggregate(
         "ts",
-        F.array().cast("array<bigint>"),
-        lambda acc, x: F.when(
-            (F.size(acc) == 0) | (x - F.element_at(acc, -1) >= F.lit(width)), F.array_append(acc, x)
-        ).otherwise(acc),
+        F.array("first"),
+        lambda taken, t: F.when(t - F.element_at(taken, -1) >= width, F.array_append(taken, t)).otherwise(taken),
+    )
+    replayed = days.join(firsts, [*KEY, "day"]).select(*KEY, F.explode(fired).alias("t"))
+    return replayed.select(*KEY, F.timestamp_micros("t").alias("fired_at"))
+
+
+def _last_firing(first: Column, width: Column) -> Column:
+    """The last of a day's times ``ts`` to fire when ``first`` is the first to do so."""
+    return F.aggregate("ts", first, lambda last, t: F.when(t - last >= width, t).otherwise(last))
+
+
+def _run_after(taken: Column, day: Column, width: Column) -> Column:
+    """The run of ``day`` that follows the runs ``taken`` before it, as an array of one or, if nothing fires, none."""
+    last = F.try_element_at(taken, F.lit(-1))["last"]
+    open_runs = F.filter(day["runs"], lambda run: last.isNull() | (run["first"] - last >= width))
+    return F.transform(
+        F.slice(open_runs, 1, 1),
+        lambda run: F.struct(day["day"].alias("day"), run["first"].alias("first"), run["last"].alias("last")),
     )
-    fired = grouped.select(*KEY, F.explode(fold).alias("t"))
-    return fired.select(*KEY, F.timestamp_micros("t").alias("fired_at"))
 
 
 def as_of_date(now: dt.datetime | str) -> str:

@@ -7,9 +7,11 @@ All trades and snapshot rows below are made up for the test: one currency
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfx.operators import alerts as al
 from tallyfx.operators import reconcile as rc
@@ -211,6 +213,29 @@ def test_cooldown_replay_edges(spark):
     assert minutes == [0, 30, 60]
 
 
+def test_cooldown_replay_of_keys_that_never_pause(spark):
+    draw = random.Random(3)
+    start = dt.datetime(2024, 1, 30, 23, 50, tzinfo=dt.timezone.utc)
+    times = {}
+    for currency, longest_gap in [("NGN", 7), ("KES", 29), ("GHS", 400), ("UGX", 3000)]:
+        at, times[currency] = start, []
+        for _ in range(900):
+            at += dt.timedelta(minutes=draw.randint(1, longest_gap), seconds=draw.choice([0, 0, 13]))
+            times[currency].append(at)
+    want = set()
+    for currency, seen in times.items():
+        last = None
+        for t in seen:
+            if last is None or t - last >= dt.timedelta(minutes=30):
+                want.add((currency, t))
+                last = t
+    rows = [(t, "stale_position", c, None) for c, seen in times.items() for t in seen]
+    draw.shuffle(rows)
+    fired = al.cooldown_replay(spark.createDataFrame(rows, ALERT_CANDIDATES))
+    got = [(r.currency, r.t) for r in fired.select("currency", F.unix_seconds("fired_at").alias("t")).collect()]
+    assert sorted(got) == sorted((c, int(t.timestamp())) for c, t in want)
+
+
 def test_one_run_fires_once_per_key_and_respects_cooldown(spark):
     now = "2024-12-31 18:00:00"
     cands = spark.createDataFrame(
