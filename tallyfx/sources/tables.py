@@ -40,11 +40,6 @@ def found_schemas(spark: SparkSession, path: str) -> list[StructType]:
     return merged(spark.read.parquet(path).inputFiles() or [path])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV files with a declared schema, as exported by upstream systems."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-
-
 def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
     """Where a file stream finds table ``name``: its folder, or ``source_dir`` plus a name filter.
 
