@@ -7,8 +7,9 @@ trades whose newest version is exactly ``confirmed`` count towards positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 from tallyfx.functions.dates import parse_date, parse_utc_timestamp, utc_date
 from tallyfx.functions.money import MONEY, differs, money_sum, usd_from_local
@@ -105,6 +106,56 @@ def newest_versions(staged: DataFrame) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
+def numbered_versions(staged: DataFrame) -> DataFrame:
+    """All versions of each trade, numbered from 1 as ``version_seq``; exact repeats count once.
+
+    Versions run in ingestion order; among versions ingested at the same
+    moment, the one kept as newest comes last.  Versions without a trade_ref
+    belong to no trade and are left out.
+    """
+    # One shuffle by trade serves both the removal of repeats and the window.
+    versions = staged.where(F.col("trade_ref").isNotNull()).repartition("trade_ref").dropDuplicates()
+    order = [F.col("ingested_at").asc()] + [
+        F.col(c).asc_nulls_first() for c in [*VERSION_TIEBREAK, "usd_equivalent"]
+    ]
+    return versions.withColumn("version_seq", F.row_number().over(Window.partitionBy("trade_ref").orderBy(*order)))
+
+
+def _as_text(schema: StructType, name: str) -> Column:
+    """Column ``name`` as exact text; decimals keep all their places and never take an exponent."""
+    dtype = schema[name].dataType
+    if isinstance(dtype, DecimalType):
+        digits = "9" * (dtype.precision - dtype.scale - 1) + "0." + "0" * dtype.scale
+        return F.trim(F.to_char(F.col(name), F.lit(f"MI{digits}")))
+    return F.col(name).cast("string")
+
+
+def trade_amendments(staged: DataFrame) -> DataFrame:
+    """What each new version of a trade changed: one row per version and column that differs.
+
+    Each version from the second on is compared with the one before it, column
+    by column; a NULL differs from any value but not from another NULL.
+    """
+    values = F.struct(*[_as_text(staged.schema, c).alias(c) for c in VERSION_TIEBREAK])
+    earlier = F.lag("v").over(Window.partitionBy("trade_ref").orderBy("version_seq"))
+    pairs = (
+        numbered_versions(staged)
+        .select("trade_ref", F.col("version_seq").cast("bigint").alias("version_seq"), "ingested_at", values.alias("v"))
+        .withColumn("old", earlier)
+        .where(F.col("version_seq") > 1)
+    )
+    changes = F.array(
+        *[
+            F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"v.{c}").alias("new_value"))
+            for c in VERSION_TIEBREAK
+        ]
+    )
+    changed = F.filter(changes, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    return pairs.select("trade_ref", "version_seq", "ingested_at", F.explode(changed).alias("c")).select(
+        "trade_ref", "version_seq", "c.field", "c.old_value", "c.new_value", "ingested_at"
+    )
+
+
 def latest_trade_versions(staged: DataFrame) -> DataFrame:
     """Newest version per trade, dropping trades whose newest version has no status.
 

@@ -565,6 +565,11 @@ def blotter_signed_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 KNOWN_AT = "2024-06-30 18:00:00"
 
 
+def trade_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Field by field, what each new version of a trade changed, from what to what, and when."""
+    return tr.trade_amendments(BatchBuild(spark, source_dir).staged_trades)
+
+
 def computed_positions_as_known(spark: SparkSession, source_dir: str, known_at: str = KNOWN_AT) -> DataFrame:
     """Positions as known at ``known_at`` against positions now, and the restatement between them.
 

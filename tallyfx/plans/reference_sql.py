@@ -601,13 +601,14 @@ SELECT to_timestamp(floor(epoch_us(landed_at) / 300000000) * 300) AS window_star
 FROM ledger_messages
 GROUP BY floor(epoch_us(landed_at) / 300000000)"""
 
-BLOTTER_SIGNED_ENTRIES_SQL = _with(STAGED) + """,
-bv AS (SELECT DISTINCT * FROM staged WHERE trade_ref IS NOT NULL),
+_NUMBERED_VERSIONS = """bv AS (SELECT DISTINCT * FROM staged WHERE trade_ref IS NOT NULL),
 bseq AS (
   SELECT *, row_number() OVER (PARTITION BY trade_ref ORDER BY ingested_at, trade_date NULLS FIRST,
     value_date NULLS FIRST, currency NULLS FIRST, side NULLS FIRST, amount_local NULLS FIRST, rate NULLS FIRST,
     counterparty NULLS FIRST, trader NULLS FIRST, status NULLS FIRST, notes NULLS FIRST) AS version_seq
-  FROM bv),
+  FROM bv)"""
+
+BLOTTER_SIGNED_ENTRIES_SQL = _with(STAGED, _NUMBERED_VERSIONS) + """,
 bval AS (
   SELECT *, coalesce(status = 'confirmed', false) AS booked,
          CAST(CASE WHEN side = 'BUY' THEN usd_equivalent WHEN side = 'SELL' THEN -usd_equivalent
@@ -622,6 +623,19 @@ FROM blag WHERE coalesce(pb, false)
 UNION ALL
 SELECT trade_ref, CAST(version_seq AS BIGINT), 'add', trade_date, currency, val, ingested_at FROM blag WHERE booked"""
 
+_AMENDED_FIELDS = [
+    "trade_date", "value_date", "currency", "side", "amount_local", "rate", "counterparty", "trader", "status", "notes"
+]
+
+TRADE_AMENDMENTS_SQL = _with(STAGED, _NUMBERED_VERSIONS) + " UNION ALL ".join(
+    f"""
+SELECT b.trade_ref, CAST(b.version_seq AS BIGINT) AS version_seq, '{c}' AS field, CAST(a.{c} AS VARCHAR) AS old_value,
+       CAST(b.{c} AS VARCHAR) AS new_value, b.ingested_at
+FROM bseq a JOIN bseq b ON a.trade_ref = b.trade_ref AND b.version_seq = a.version_seq + 1
+WHERE a.{c} IS DISTINCT FROM b.{c}"""
+    for c in _AMENDED_FIELDS
+)
+
 _KNOWN = [
     "staged_k AS (SELECT * FROM staged WHERE ingested_at <= TIMESTAMP '2024-06-30 18:00:00')",
     NEWEST.replace("newest AS", "newest_k AS").replace("FROM staged)", "FROM staged_k)"),

@@ -32,6 +32,7 @@ PLANNED = [
     batch.eod_snapshots,
     batch.reconcile_live_to_eod,
     batch.blotter_signed_entries,
+    batch.trade_amendments,
     batch.computed_positions_as_known,
     batch.percentile_limits,
     batch.volatility_limits,

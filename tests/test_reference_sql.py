@@ -85,6 +85,7 @@ LEDGER = {
     "reconcile_live_to_eod": (batch.reconcile_live_to_eod, ref.RECONCILE_LIVE_TO_EOD_SQL),
     "ingest_lag": (batch.ingest_lag, ref.INGEST_LAG_SQL),
     "blotter_signed_entries": (batch.blotter_signed_entries, ref.BLOTTER_SIGNED_ENTRIES_SQL),
+    "trade_amendments": (batch.trade_amendments, ref.TRADE_AMENDMENTS_SQL),
     "computed_positions_as_known": (batch.computed_positions_as_known, ref.COMPUTED_POSITIONS_AS_KNOWN_SQL),
 }
 
