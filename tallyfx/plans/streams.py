@@ -63,7 +63,7 @@ def stream_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     path, glob = stream_location(spark, source_dir, "trade_blotter")
     query = jobs.stream_latest_versions(spark, path, store, store.checkpoint_path("latest_trade_versions"), glob=glob)
     query.awaitTermination()
-    return store.read("latest_trade_versions")
+    return jobs.latest_versions(store)
 
 
 def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

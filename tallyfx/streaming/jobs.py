@@ -1,12 +1,12 @@
 """Structured Streaming jobs: the blotter's newest versions and alerting.
 
 Both read files as a stream with a declared schema, keep their progress in a
-checkpoint, and write through ``foreachBatch`` with an idempotent merge:
-replaying a micro-batch after a failure or restart writes nothing new.
+checkpoint, and write so that replaying a micro-batch after a failure or
+restart changes no result.
 
-* ``stream_latest_versions``: keeps each trade's newest version; the merge is
-  a ``max`` per trade over the table and the batch, so batch order and
-  replays cannot change the result.
+* ``stream_latest_versions``: keeps each trade's newest version as stream
+  state and appends the versions that a micro-batch changed; the newest is a
+  ``max`` per trade, so batch order and replays cannot change it.
 * ``stream_alerts``: keeps all detections, replays the cooldown for the keys
   a batch touched, appends new firings and withdrawals to the alert log once
   and upserts the cooldown state.
@@ -35,20 +35,24 @@ def stream_latest_versions(
 ) -> StreamingQuery:
     """Maintain each trade's newest version from blotter files arriving in any order.
 
-    The store keeps ``trade_versions_newest`` (newest version per trade, NULL
-    status included, so a newer status-less version keeps hiding the trade)
-    and publishes ``latest_trade_versions`` from it after each micro-batch.
+    The newest version of every trade, NULL status included, is the state of a
+    streaming aggregation and lives in the checkpoint.  A micro-batch appends
+    the trades that it changed to ``trade_versions_newest`` and reads or
+    rewrites nothing that earlier ones wrote; read the table with
+    ``latest_versions``.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        staged = tr.stage_trades(batch)
-        current = store.read("trade_versions_newest")
-        combined = staged if current is None else current.unionByName(staged)
-        newest = store.replace(tr.newest_versions(combined), "trade_versions_newest")
-        store.replace(newest.where(F.col("status").isNotNull()), "latest_trade_versions")
+    def write(changed: DataFrame, batch_id: int) -> None:
+        store.append(changed, "trade_versions_newest")
 
-    stream = read_files(spark, blotter_path, RAW_TRADE_BLOTTER, **reading)
-    return start(stream.writeStream.foreachBatch(merge), checkpoint, **reading)
+    newest = tr.newest_versions(tr.stage_trades(read_files(spark, blotter_path, RAW_TRADE_BLOTTER, **reading)))
+    return start(newest.writeStream.outputMode("update").foreachBatch(write), checkpoint, **reading)
+
+
+def latest_versions(store: TableStore) -> DataFrame | None:
+    """Each trade's newest version as streamed so far, trades whose newest has no status dropped."""
+    changes = store.read_log("trade_versions_newest")
+    return None if changes is None else tr.latest_trade_versions(changes)
 
 
 # -- alerting ------------------------------------------------------------------

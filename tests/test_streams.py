@@ -7,6 +7,7 @@ each stream's final table must equal the batch query over the whole table.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -44,12 +45,17 @@ def run_twice(start):
 
 @pytest.mark.parametrize("reverse", [False, True])
 def test_latest_versions_stream_matches_batch(spark, sf0001, reverse):
-    folder = split_into_files(sf0001, "trade_blotter", 5, "ingested_at", reverse)
+    files = split_into_files(sf0001, "trade_blotter", 5, "ingested_at", reverse)
+    folder = tempfile.mkdtemp(prefix="landing-late-")
     store = TableStore.fresh(spark, "test-latest")
     checkpoint = store.checkpoint_path("latest")
-    run_twice(lambda max_files: jobs.stream_latest_versions(spark, folder, store, checkpoint, max_files=max_files))
+    # The second run restarts from the checkpoint and finds files that came since.
+    for landed in (range(3), range(3, 5)):
+        for i in landed:
+            shutil.copy(os.path.join(files, f"part-{i:04d}.parquet"), folder)
+        jobs.stream_latest_versions(spark, folder, store, checkpoint, max_files=1).awaitTermination()
     want = tr.latest_trade_versions(tr.stage_trades(read_source(spark, sf0001, "trade_blotter")))
-    assert rows_of(store.read("latest_trade_versions")) == rows_of(want)
+    assert rows_of(jobs.latest_versions(store)) == rows_of(want)
 
 
 @pytest.mark.parametrize("reverse", [False, True])
