@@ -18,7 +18,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 WAREHOUSE_CONF = "spark.tallyfx.warehouse"
 _SUCCESS = "_SUCCESS"
 _SCHEMA_FILE = "_schema.json"
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -60,6 +62,21 @@ def _stamp() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def _timestamps_with_statistics(session: SparkSession) -> Iterator[None]:
+    """Write timestamps as Parquet's own type, whose statistics let filters on time skip row groups.
+
+    Spark's default type for them has no statistics.  It is a setting of the
+    session, not of a single write, so the session gets its own value back.
+    """
+    before = session.conf.get(_TIMESTAMP_TYPE)
+    session.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        session.conf.set(_TIMESTAMP_TYPE, before)
+
+
 class TableStore:
     """Named tables under ``root``; see the module docstring for the layout."""
 
@@ -172,7 +189,8 @@ class TableStore:
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        with _timestamps_with_statistics(df.sparkSession):
+            writer.parquet(path)
         self._write_text(f"{path}/{_SCHEMA_FILE}", df.schema.json())
         return self._read_version(path).select(*df.columns)
 
@@ -194,7 +212,8 @@ class TableStore:
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to the append-only table ``name``; existing files are never touched."""
         path = self.log_path(name)
-        df.write.mode("append").parquet(path)
+        with _timestamps_with_statistics(df.sparkSession):
+            df.write.mode("append").parquet(path)
         if not self.path_exists(f"{path}/{_SCHEMA_FILE}"):
             self._write_text(f"{path}/{_SCHEMA_FILE}", df.schema.json())
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from comparing import rows_of
 from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import parse_date
+from tallyfx.operators.merge import merge_confirmed
 from tallyfx.operators.positions import holiday_calendar
 from tallyfx.plans import batch
+from tallyfx.plans.build import BatchBuild
 from tallyfx.sources.store import TableStore
 
 
@@ -62,3 +65,22 @@ def test_files_of_conflicting_types_are_reported(spark, sf0001, tmp_path):
     blotter.withColumn("currency", F.lit(1)).write.mode("append").parquet(f"{tmp_path}/trade_blotter.parquet")
     found = [tuple(row) for row in batch.schema_drift_report(spark, str(tmp_path)).collect()]
     assert found == [("trade_blotter", "currency", "string", "int, string")]
+
+
+def test_merge_skips_files_older_than_the_lookback(spark, sf0001):
+    store = TableStore.fresh(spark, "lookback")
+    build = BatchBuild(spark, sf0001)
+    staged = store.replace(build.staged_trades, "stage_trades", cluster_by=["ingested_at"])
+    target = store.replace(build.confirmed, "confirmed_trades")
+
+    merged = merge_confirmed(target, staged, retract=True)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ingested_at," in plan
+    assert rows_of(merged) == rows_of(build.confirmed)
+
+    # The filter can skip a file only if the file states the range of its timestamps.
+    for path in staged.inputFiles():
+        groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+        for g in range(groups.num_row_groups):
+            columns = {groups.row_group(g).column(c).path_in_schema: groups.row_group(g).column(c) for c in range(groups.num_columns)}
+            assert columns["ingested_at"].statistics.has_min_max
