@@ -145,3 +145,11 @@ def test_json_numbers_are_read_exactly(spark):
     found = lg.parsed_versions(row.withColumn("publish_time", F.current_timestamp())).first()
     assert found["v_amount_local"] == Decimal("1234567890123456.7891")
     assert found["v_signed_usd"] == Decimal("1234567890123444.44")
+
+
+def test_a_payload_is_parsed_once_however_often_its_fields_are_read(spark):
+    rows = spark.createDataFrame([(1, "e", "confirmation", "T", GOOD)], "message_id long, event_id string, event_type string, trade_ref string, payload string")
+    messages = rows.withColumns({"publish_time": F.current_timestamp(), "landed_at": F.current_timestamp()})
+    # One dead-letter check reads a payload twice, inside brackets and inside braces.
+    for checked in (lg.dead_letters(messages), lg.valid_messages(messages)):
+        assert checked._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
