@@ -1,10 +1,10 @@
 """The trade ledger as a running job: three streams over the landing folder of the message queue.
 
-``book_messages`` keeps each trade's events as state.  It lands every event once, tells valid
+``book_messages`` keeps each trade's messages as state.  It lands every event once, tells valid
 messages from dead letters and books the signed entries, all into one append-only log with a
 folder per kind of row.  An event that lands after a later-published one of its trade changes
 what that later event retracts; the log then gains a row that withdraws the old entry and one
-with the new.  Spark's file sink commits each micro-batch of the log exactly once.
+with the new.  Each micro-batch joins the log once and as a whole.
 
 ``follow_positions`` reads the booked entries from the log, keeps their sums by currency and
 day, and publishes live positions and end-of-day positions from these sums.
@@ -17,14 +17,10 @@ at a stream's first start stays fixed for its state, so choose it for the years
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from tallyfx.functions.money import MONEY
 from tallyfx.operators import ledger as lg
@@ -32,78 +28,59 @@ from tallyfx.sources.schemas import EOD_POSITIONS, LEDGER_MESSAGES
 from tallyfx.sources.store import TableStore
 from tallyfx.streaming.reading import read_files, start
 
-_STATE = (
-    "events array<struct<event_id: string, published: long, valid: boolean, booked: boolean, "
-    "trade_date: date, currency: string, signed_usd: decimal(20,2), revision: int>>"
-)
 _LOG = (
     "message_id long, event_id string, event_type string, trade_ref string, published long, landed long, payload string, reason string, "
-    "entry_kind string, trade_date date, currency string, signed_usd decimal(20,2), revision int, withdrawn boolean, kind string"
+    "entry_kind string, trade_date date, currency string, signed_usd decimal(20,2), replaced string, withdrawn boolean, kind string"
 )
 VALID, DEAD, ENTRY = "valid", "dead", "entry"
 #: How long after a day's cutoff its late messages are awaited before the day is frozen.
 GRACE = "1 hour"
 
 
-class Event(NamedTuple):
-    """An event of a trade as kept in the stream's state; ``revision`` counts the retract entries it has had."""
-
-    event_id: str
-    published: int
-    valid: bool
-    booked: bool
-    trade_date: object
-    currency: str | None
-    signed_usd: object
-    revision: int = 0
-
-
-def _retracted(events: list[Event]) -> dict[str, tuple | None]:
-    """For each valid event in publish order, the version (date, currency, USD) that was booked before it, if any."""
-    before, version = {}, None
-    for e in sorted((e for e in events if e.valid), key=lambda e: (e.published, e.event_id)):
-        before[e.event_id] = version
-        version = (e.trade_date, e.currency, e.signed_usd) if e.booked else None
-    return before
-
-
-def book_trade(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Log rows for a trade's newly landed messages; redelivered events give none."""
-    known = [Event(*e) for e in state.get[0]] if state.exists else []
-    seen, fresh = {e.event_id for e in known}, {}
-    for frame in frames:
-        for m in frame.itertuples(index=False):
-            first = fresh.get(m.event_id)
-            if m.event_id not in seen and (first is None or (m.landed, m.message_id) < (first.landed, first.message_id)):
-                fresh[m.event_id] = m
-    if not fresh:
-        return
-    was = _retracted(known)
-    new = [Event(m.event_id, m.published, m.reason is None, bool(m.booked), m.v_trade_date, m.v_currency, m.v_signed_usd) for m in fresh.values()]
-    events = known + new
-    now = _retracted(events)
-    rows = []
-
-    def entry(e: Event, kind: str, version: tuple, revision: int = 0, withdrawn: bool = False) -> None:
-        day, currency, usd = version
-        usd = -usd if kind == "retract" and usd is not None else usd
-        rows.append((None, e.event_id, None, key[0], e.published, None, None, None, kind, day, currency, usd, revision, withdrawn, ENTRY))
-
-    for m in fresh.values():
-        kind = VALID if m.reason is None else DEAD
-        rows.append((m.message_id, m.event_id, m.event_type, key[0], m.published, m.landed, m.payload, m.reason, *[None] * 6, kind))
-    for i, e in enumerate(events):
-        old, version = was.get(e.event_id), now.get(e.event_id)
-        if e.event_id in fresh and e.valid and e.booked:
-            entry(e, "add", (e.trade_date, e.currency, e.signed_usd))
-        if old != version:
-            if old is not None:
-                entry(e, "retract", old, e.revision, withdrawn=True)
-            if version is not None:
-                events[i] = e._replace(revision=e.revision + 1)
-                entry(e, "retract", version, e.revision + 1)
-    state.update(([tuple(e) for e in events],))
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in _LOG.split(", ")], dtype=object)
+def _log_row(kind: Column | str, **values: Column | str) -> Column:
+    """A row of the log; columns without a value are NULL."""
+    values["kind"] = F.lit(kind) if isinstance(kind, str) else kind
+    columns = [c.rsplit(" ", 1) for c in _LOG.split(", ")]
+    return F.struct(*[values.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in columns])
+
+
+def log_rows(trades: DataFrame) -> DataFrame:
+    """Log rows for the newly landed messages of (trade_ref, messages); redelivered events give none.
+
+    ``messages`` holds all that has landed of a trade, each message with the moment its
+    micro-batch was ``taken``; the latest moment marks the new ones.  A retract entry is known
+    by its event and the event whose version it ``replaced``.
+    """
+    landed = trades.select("trade_ref", F.array_max(F.col("messages")["taken"]).alias("latest"), F.inline("messages"))
+    copies = Window.partitionBy("trade_ref", "event_id").orderBy("taken", "landed", "message_id")
+    events = landed.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+
+    new, valid = F.col("taken") == F.col("latest"), F.col("reason").isNull()
+    version = F.struct("event_id", "booked", "trade_date", "currency", "signed_usd")
+    earlier = Window.partitionBy("trade_ref").orderBy("published", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    events = events.withColumns({
+        "new": new,
+        "before": F.last(F.when(valid, version), ignorenulls=True).over(earlier),
+        "known_before": F.last(F.when(valid & ~new, version), ignorenulls=True).over(earlier),
+    })
+
+    of_event = {c: F.col(c) for c in ("event_id", "trade_ref", "published")}
+    of_message = {c: F.col(c) for c in ("message_id", "event_type", "landed", "payload", "reason")}
+
+    def retract(replaced: Column, withdrawn: bool) -> Column:
+        values = {c: replaced[c] for c in ("trade_date", "currency")} | {"signed_usd": -replaced["signed_usd"], "replaced": replaced["event_id"]}
+        return _log_row(ENTRY, **of_event, **values, entry_kind=F.lit("retract"), withdrawn=F.lit(withdrawn))
+
+    added = {c: F.col(c) for c in ("trade_date", "currency", "signed_usd")}
+    before, known = F.col("before"), F.col("known_before")
+    moved = ~F.col("new") & ~before["event_id"].eqNullSafe(known["event_id"])
+    rows = F.array(
+        F.when(F.col("new"), _log_row(F.when(valid, VALID).otherwise(DEAD), **of_event, **of_message)),
+        F.when(F.col("new") & valid & F.col("booked"), _log_row(ENTRY, **of_event, **added, entry_kind=F.lit("add"), withdrawn=F.lit(False))),
+        F.when((F.col("new") | moved) & valid & before["booked"], retract(before, withdrawn=False)),
+        F.when(moved & valid & known["booked"], retract(known, withdrawn=True)),
+    )
+    return events.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
 
 
 @dataclass
@@ -114,7 +91,7 @@ class LedgerTables:
 
     @property
     def log_path(self) -> str:
-        return self.store.table_path("ledger_log")
+        return self.store.log_path("ledger_log")
 
     def _log(self, *kinds: str) -> DataFrame:
         return self.store.spark.read.schema(_LOG).parquet(self.log_path).where(F.col("kind").isin(*kinds))
@@ -136,7 +113,7 @@ class LedgerTables:
 
     def entries(self) -> DataFrame:
         """Signed entries as they stand: those in the log that no later row withdrew, which few do."""
-        rows, key = self._log(ENTRY), ["event_id", "entry_kind", "revision"]
+        rows, key = self._log(ENTRY), ["event_id", "entry_kind", "replaced"]
         standing = rows.where(~F.col("withdrawn")).join(rows.where("withdrawn").select(*key), key, "left_anti")
         return standing.withColumn("publish_time", F.timestamp_micros("published")).select(*lg.ENTRY_COLUMNS)
 
@@ -173,10 +150,20 @@ def book_messages(spark: SparkSession, landing: str, store: TableStore, **readin
     """Land, check and book the queue's messages into the ledger log."""
     checked = lg.with_reason(read_files(spark, landing, LEDGER_MESSAGES, **reading))
     values = lg.parsed_versions(checked, keep=["message_id", "landed_at", "payload", "reason"])
-    times = {"published": F.unix_micros("publish_time"), "landed": F.unix_micros("landed_at")}
-    rows = values.withColumns(times).drop("publish_time", "landed_at", "v_side", "v_amount_local", "v_rate")
-    booked = rows.groupBy("trade_ref").applyInPandasWithState(book_trade, _LOG, _STATE, "append", "NoTimeout")
-    writer = booked.writeStream.format("parquet").partitionBy("kind").option("path", LedgerTables(store).log_path)
+    message = F.struct(
+        "taken",
+        F.unix_micros("publish_time").alias("published"),
+        F.unix_micros("landed_at").alias("landed"),
+        *["message_id", "event_id", "event_type", "payload", "reason", "booked"],
+        *[F.col(f"v_{c}").alias(c) for c in ("trade_date", "currency", "signed_usd")],
+    )
+    # This clock stands still for a whole micro-batch, also when the batch is retried.
+    trades = values.withColumn("taken", F.current_timestamp()).groupBy("trade_ref").agg(F.collect_list(message).alias("messages"))
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        store.append_batch(log_rows(changed), "ledger_log", batch_id, partition_by=["kind"])
+
+    writer = trades.writeStream.outputMode("update").foreachBatch(write)
     return start(writer, store.checkpoint_path("ledger_log"), **reading)
 
 
@@ -186,8 +173,8 @@ def follow_positions(spark: SparkSession, store: TableStore, first_day: str, las
     The moment of the last published entry is the clock, so that a replay freezes the same days.
     """
     tables = LedgerTables(store)
-    # The log's files are taken commit by commit, never in part: a day must not close on half a batch.
-    entries = read_files(spark, tables.log_path, _LOG).where(F.col("kind") == ENTRY)
+    # The log gains whole micro-batches, never parts: a day must not close on half a batch.
+    entries = read_files(spark, f"{tables.log_path}/*/kind={ENTRY}", _LOG)
     sign = F.when(F.col("withdrawn"), -1).otherwise(1)
     day = lg.counted_from(F.timestamp_micros("published"))
     sums = entries.groupBy("currency", day.alias("day")).agg(

@@ -153,3 +153,19 @@ def test_a_payload_is_parsed_once_however_often_its_fields_are_read(spark):
     # One dead-letter check reads a payload twice, inside brackets and inside braces.
     for checked in (lg.dead_letters(messages), lg.valid_messages(messages)):
         assert checked._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+
+
+def test_a_retried_micro_batch_joins_the_log_once(spark):
+    store = TableStore.fresh(spark, "test-ledger")
+    for batch_id, rows in [(0, 3), (0, 3), (1, 2)]:
+        store.append_batch(spark.range(rows).withColumn("kind", F.lit("entry")), "log", batch_id, partition_by=["kind"])
+    assert store.read_log("log", "id long").count() == 5
+
+
+def test_booking_runs_no_python_per_trade(spark):
+    message = (
+        "taken timestamp, published long, landed long, message_id long, event_id string, event_type string, payload string, "
+        "reason string, booked boolean, trade_date date, currency string, signed_usd decimal(20,2)"
+    )
+    rows = ledger.log_rows(spark.createDataFrame([], f"trade_ref string, messages array<struct<{message.replace(' ', ': ').replace(',: ', ', ')}>>"))
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
