@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfx.operators import ledger as lg
+from tallyfx.plans import batch
 from tallyfx.sources.schemas import LEDGER_MESSAGES
 from tallyfx.sources.store import TableStore
 from tallyfx.sources.tables import read_source
@@ -169,3 +170,10 @@ def test_booking_runs_no_python_per_trade(spark):
     )
     rows = ledger.log_rows(spark.createDataFrame([], f"trade_ref string, messages array<struct<{message.replace(' ', ': ').replace(',: ', ', ')}>>"))
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ledger_jobs_read_their_messages_once(spark, sf0001):
+    for job in (batch.dead_letter_triage, batch.eod_snapshots, batch.eod_correction_audit):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1
+        assert "Join" not in plan
