@@ -343,3 +343,15 @@ def test_jobs_take_empty_and_odd_tables(spark, made_up_tables, job):
             assert len(found) == n_docs
         elif not n_docs:
             assert not found
+
+
+def test_near_copies_meet_only_where_one_is_at_home(spark, monkeypatch):
+    """Fingerprints (made up for the test) with equal low bits share all 17 probes of a partition, and are compared at one."""
+    kept, stored = {}, simhash.stored
+    monkeypatch.setattr(simhash, "_plan", lambda prints, max_distance: [(0xFFFF, 1), (0xFFFF0000, 0)])
+    monkeypatch.setattr(simhash, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    prints = [i << 32 for i in range(40)]
+    found = simhash.links(spark.createDataFrame([(p,) for p in prints], "print long")).distinct().collect()
+    alike = {(a, b) for a in prints for b in prints if b < a and (a ^ b).bit_count() <= 2}
+    assert {(r["a"], r["b"]) for r in found} == alike
+    assert kept["probe-sizes"].count() == 2
