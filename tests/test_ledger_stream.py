@@ -156,6 +156,14 @@ def test_a_payload_is_parsed_once_however_often_its_fields_are_read(spark):
         assert checked._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
 
 
+def test_payloads_are_parsed_outside_generators(spark, sf0001):
+    # Spark interprets what stands inside an explode and compiles what stands before it.
+    messages = read_source(spark, sf0001, "ledger_messages")
+    plan = lg.landed_versions(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(" in plan
+    assert not [line for line in plan.splitlines() if "Generate " in line and "from_json(" in line]
+
+
 def test_a_retried_micro_batch_joins_the_log_once(spark):
     store = TableStore.fresh(spark, "test-ledger")
     for batch_id, rows in [(0, 3), (0, 3), (1, 2)]:
