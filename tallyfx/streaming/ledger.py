@@ -51,7 +51,8 @@ def log_rows(trades: DataFrame) -> DataFrame:
     micro-batch was ``taken``; the latest moment marks the new ones.  A retract entry is known
     by its event and the event whose version it ``replaced``.
     """
-    landed = trades.select("trade_ref", F.array_max(F.col("messages")["taken"]).alias("latest"), F.inline("messages"))
+    # Both windows below run within trades, so one shuffle by trade serves them.
+    landed = trades.repartition("trade_ref").select("trade_ref", F.array_max(F.col("messages")["taken"]).alias("latest"), F.inline("messages"))
     copies = Window.partitionBy("trade_ref", "event_id").orderBy("taken", "landed", "message_id")
     events = landed.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
 

@@ -180,6 +180,15 @@ def test_booking_runs_no_python_per_trade(spark):
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_booking_shuffles_each_trade_once(spark):
+    message = (
+        "taken: timestamp, published: long, landed: long, message_id: long, event_id: string, event_type: string, payload: string, "
+        "reason: string, booked: boolean, trade_date: date, currency: string, signed_usd: decimal(20,2)"
+    )
+    rows = ledger.log_rows(spark.createDataFrame([("T", [])], f"trade_ref string, messages array<struct<{message}>>"))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_ledger_jobs_read_their_messages_once(spark, sf0001):
     for job in (batch.dead_letter_triage, batch.eod_snapshots, batch.eod_correction_audit):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
