@@ -81,7 +81,7 @@ def log_rows(trades: DataFrame) -> DataFrame:
         F.when((F.col("new") | moved) & valid & before["booked"], retract(before, withdrawn=False)),
         F.when(moved & valid & known["booked"], retract(known, withdrawn=True)),
     )
-    return events.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
+    return events.select(F.explode(rows).alias("r")).where(F.col("r").isNotNull()).select("r.*")
 
 
 @dataclass
