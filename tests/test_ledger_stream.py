@@ -164,6 +164,14 @@ def test_payloads_are_parsed_outside_generators(spark, sf0001):
     assert not [line for line in plan.splitlines() if "Generate " in line and "from_json(" in line]
 
 
+def test_payloads_of_a_single_file_are_parsed_in_many_tasks(spark, sf0001):
+    # One file of one row group is scanned by one task; only what follows a shuffle runs in more.
+    messages = read_source(spark, sf0001, "ledger_messages").coalesce(1)
+    plan = lg.landed_versions(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(" in plan.split("RepartitionByExpression")[0]
+    assert "from_json(" not in plan.split("RepartitionByExpression")[1]
+
+
 def test_a_retried_micro_batch_joins_the_log_once(spark):
     store = TableStore.fresh(spark, "test-ledger")
     for batch_id, rows in [(0, 3), (0, 3), (1, 2)]:
