@@ -355,3 +355,9 @@ def test_near_copies_meet_only_where_one_is_at_home(spark, monkeypatch):
     alike = {(a, b) for a in prints for b in prints if b < a and (a ^ b).bit_count() <= 2}
     assert {(r["a"], r["b"]) for r in found} == alike
     assert kept["probe-sizes"].count() == 2
+
+
+def test_probes_are_picked_by_a_join_that_never_multiplies_them(spark):
+    prints = spark.createDataFrame([(p,) for p in (0, 1, 3, 1 << 40)], "print long")
+    plan = simhash.links(prints)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "Join Inner" not in plan
